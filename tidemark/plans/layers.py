@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import dynamics, fill, indicators, prices
+from tidemark.operators import dynamics, fill, indicators, news, prices, sentiment
 from tidemark.sources.landed import Landed
 
 
@@ -52,6 +52,26 @@ class Layers:
         filled = fill.forward_fill(self.features_raw, cols)
         return fill.conform(filled, {**indicators.TECHNICAL_SCALES, **dynamics.DYNAMICS_SCALES})
 
+    # news and sentiment ---------------------------------------------------
+    @cached_property
+    def promoted(self) -> DataFrame:
+        """The article-mention fact promoted from every raw article."""
+        return news.promote(self.landed.raw_articles, self.dim_ticker, self.dim_date)
+
+    @cached_property
+    def strict_scores(self) -> DataFrame:
+        return sentiment.parse_strict(self.landed.scorer_replies)[0]
+
+    @cached_property
+    def lenient_scores(self) -> DataFrame:
+        return sentiment.parse_lenient(self.landed.scorer_replies)
+
+    @cached_property
+    def daily_sentiment(self) -> DataFrame:
+        """Daily sentiment of one full run; every row shares ``computed_at``."""
+        scored = sentiment.scored_mentions(self.strict_scores, self.promoted)
+        return sentiment.daily(scored).withColumn("computed_at", F.localtimestamp())
+
     @cached_property
     def technical(self) -> DataFrame:
         """The technical table alone (no dynamics columns in the plan)."""
