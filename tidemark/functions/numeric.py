@@ -18,10 +18,9 @@ def finite(x: Column) -> Column:
 
 def round_to_scale(x: Column, scale: int, precision: int | None = None) -> Column:
     """Round half away from zero to ``scale`` places, as a NUMERIC column
-    would store it.  With ``precision`` given, a value whose rounded
-    magnitude does not fit ``NUMERIC(precision, scale)`` becomes NULL."""
-    rounded = F.round(finite(x), scale)
-    if precision is None:
-        return rounded
-    limit = 10.0 ** (precision - scale)
-    return F.when(F.abs(rounded) < F.lit(limit), rounded)
+    would store it; NaN and infinities become NULL.  With ``precision``
+    given, a value whose rounded magnitude does not fit
+    ``NUMERIC(precision, scale)`` becomes NULL.  One decimal ``try_cast``
+    does all three, so wide projections stay inside generated code."""
+    p = precision if precision is not None else 38
+    return x.cast("double").try_cast(f"decimal({p},{scale})").cast("double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.numeric import finite, round_to_scale
+from tidemark.functions.numeric import round_to_scale
 from tidemark.functions.windows import by_symbol, forward_filled
 
 
@@ -23,23 +23,19 @@ def conform(df: DataFrame, scales: dict[str, tuple[int, int]]) -> DataFrame:
     Integer columns (scale 0 with precision 19) become ``bigint``."""
     out = {}
     for name, (precision, scale) in scales.items():
-        col = F.col(name).cast("double")
         if scale == 0 and precision >= 19:
-            out[name] = F.round(finite(col), 0).cast("bigint")
+            out[name] = round_to_scale(F.col(name), 0, 38).cast("bigint")
         else:
-            out[name] = round_to_scale(col, scale, precision)
+            out[name] = round_to_scale(F.col(name), scale, precision)
     return df.withColumns(out)
 
 
 def conform_long(long: DataFrame, scales: dict[str, tuple[int, int]]) -> DataFrame:
     """:func:`conform` for long-form rows ``(…, feature, value)``."""
-    value = finite(F.col("value").cast("double"))
     expr = F.lit(None).cast("double")
     for name, (precision, scale) in scales.items():
-        rounded = F.round(value, scale)
-        if not (scale == 0 and precision >= 19):
-            rounded = F.when(F.abs(rounded) < F.lit(10.0 ** (precision - scale)), rounded)
-        expr = F.when(F.col("feature") == name, rounded).otherwise(expr)
+        p = 38 if (scale == 0 and precision >= 19) else precision
+        expr = F.when(F.col("feature") == name, round_to_scale(F.col("value"), scale, p)).otherwise(expr)
     return long.withColumn("value", expr)
 
 

@@ -54,59 +54,14 @@ def moving_average_bands(series: DataFrame) -> DataFrame:
     return out.drop("_std20")
 
 
-EMA_SCHEMA = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("trade_date", T.DateType()),
-    T.StructField("open", T.DoubleType()),
-    T.StructField("high", T.DoubleType()),
-    T.StructField("low", T.DoubleType()),
-    T.StructField("close", T.DoubleType()),
-    T.StructField("volume", T.LongType()),
-    T.StructField("ema_12", T.DoubleType()),
-    T.StructField("ema_26", T.DoubleType()),
-    T.StructField("_macd_m", T.DoubleType()),
-    T.StructField("_macd_g", T.DoubleType()),
-])
-
-
 def _ema(values: np.ndarray, span: int) -> np.ndarray:
     """``e1 = x1``; ``e_t = (1 - a) e_(t-1) + a x_t`` with ``a = 2 / (span + 1)``."""
     return pd.Series(values).ewm(span=span, adjust=False).mean().to_numpy()
 
 
-def _ema_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("trade_date", kind="mergesort").reset_index(drop=True)
-    close = pdf["close"].to_numpy(dtype="float64")
-    e12 = _ema(close, 12)
-    e26 = _ema(close, 26)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        m = (e12 - e26) / close
-    m[~np.isfinite(m)] = np.nan
-    g = _ema(m, 9)
-    pdf["ema_12"] = e12
-    pdf["ema_26"] = e26
-    pdf["_macd_m"] = m
-    pdf["_macd_g"] = g
-    return pdf[[f.name for f in EMA_SCHEMA.fields]]
-
-
-def with_ema(series: DataFrame) -> DataFrame:
-    """Add ``ema_12``, ``ema_26`` and the unlagged MACD line and signal.
-
-    One grouped pandas call per symbol; a symbol's group is its daily bar
-    history, bounded by the trading calendar.
-    """
-    return series.select(*SERIES_COLUMNS).groupBy("symbol").applyInPandas(_ema_group, EMA_SCHEMA)
-
-
 def ema_macd(series: DataFrame) -> DataFrame:
     """EMA 12/26 and the price-scaled MACD, signal and histogram, lagged one row."""
-    w = by_symbol()
-    out = with_ema(series).withColumns({
-        "macd": lagged(F.col("_macd_m"), w),
-        "macd_signal": lagged(F.col("_macd_g"), w),
-    })
-    return out.withColumn("macd_hist", F.col("macd") - F.col("macd_signal")).drop("_macd_m", "_macd_g")
+    return with_ema_and_fill(series.select(*SERIES_COLUMNS))
 
 
 def rsi_atr_obv_vwap(series: DataFrame) -> DataFrame:
@@ -152,17 +107,60 @@ TECHNICAL_SCALES = {
 }
 
 
+def technical_windows(series: DataFrame) -> DataFrame:
+    """The bar columns plus every technical indicator that has a native
+    window form (all but the exponential averages and MACD lines)."""
+    return rsi_atr_obv_vwap(moving_average_bands(series))
+
+
+def _ema_pass_schema(df: DataFrame) -> T.StructType:
+    extra = [T.StructField(n, T.DoubleType()) for n in ("ema_12", "ema_26", "macd", "macd_signal", "macd_hist")]
+    return T.StructType([f for f in df.schema.fields if f.name not in {e.name for e in extra}] + extra)
+
+
+def with_ema_and_fill(df: DataFrame, fill_columns: list[str] | None = None) -> DataFrame:
+    """Add EMA 12/26 and the lagged MACD lines in one grouped pandas pass per
+    symbol, optionally forward-filling ``fill_columns`` in the same pass.
+
+    Placed after the native windows, the pass reuses their partitioning by
+    symbol, so a whole feature table costs a single exchange; the group is
+    one symbol's calendar-bounded history.
+    """
+    schema = _ema_pass_schema(df)
+    names = [f.name for f in schema.fields]
+    fill = list(fill_columns or [])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("trade_date", kind="mergesort").reset_index(drop=True)
+        close = pdf["close"].to_numpy(dtype="float64")
+        e12, e26 = _ema(close, 12), _ema(close, 26)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            m = (e12 - e26) / close
+        m[~np.isfinite(m)] = np.nan
+        g = _ema(m, 9)
+        pdf["ema_12"], pdf["ema_26"] = e12, e26
+        pdf["macd"] = pd.Series(m).shift(1)
+        pdf["macd_signal"] = pd.Series(g).shift(1)
+        pdf["macd_hist"] = pdf["macd"] - pdf["macd_signal"]
+        if fill:
+            pdf[fill] = pdf[fill].ffill()
+        return pdf[names]
+    return df.groupBy("symbol").applyInPandas(run, schema)
+
+
 def add_technical(series: DataFrame) -> DataFrame:
     """The bar columns plus all 17 technical indicators before forward fill."""
-    base = with_ema(series)
-    w = by_symbol()
-    with_lines = base.withColumns({
-        "macd": lagged(F.col("_macd_m"), w),
-        "macd_signal": lagged(F.col("_macd_g"), w),
-    }).withColumn("macd_hist", F.col("macd") - F.col("macd_signal")).drop("_macd_m", "_macd_g")
-    return rsi_atr_obv_vwap(moving_average_bands(with_lines))
+    return with_ema_and_fill(technical_windows(series))
 
 
 def technical_raw(series: DataFrame) -> DataFrame:
     """All 17 technical indicators before forward fill, one row per bar."""
     return add_technical(series).select("symbol", "trade_date", *TECHNICAL_FEATURES)
+
+
+def technical_filled(series: DataFrame) -> DataFrame:
+    """All 17 technical indicators forward-filled within each symbol, in
+    one exchange: native windows, then one grouped pass that adds the
+    exponential averages and fills every column."""
+    out = with_ema_and_fill(technical_windows(series), TECHNICAL_FEATURES)
+    return out.select("symbol", "trade_date", *TECHNICAL_FEATURES)

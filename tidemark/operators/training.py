@@ -50,7 +50,9 @@ def pooled_matrix(features: DataFrame, horizons=HORIZONS, train_share: float = 0
         F.col("t.return_next").alias("return_next"), F.col("t.price_next").alias("price_next"))
     rows = rows.where(_complete(F.col("features")) & _finite(F.col("return_next")) & _finite(F.col("price_next")))
     rows = rows.withColumn("target", (F.col("return_next") > 0).cast("int"))
-    return with_pooled_split(rows, train_share)
+    # The split reads the rows twice (counts per symbol, then positions);
+    # cut the lineage once so the feature plan is not computed twice.
+    return with_pooled_split(rows.checkpoint(), train_share)
 
 
 def with_pooled_split(rows: DataFrame, train_share: float) -> DataFrame:

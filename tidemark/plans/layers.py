@@ -43,13 +43,16 @@ class Layers:
     @cached_property
     def features_raw(self) -> DataFrame:
         """Bars with all 41 features before filling, computed on one plan."""
-        return dynamics.add_dynamics(indicators.add_technical(self.series))
+        return indicators.with_ema_and_fill(dynamics.add_dynamics(indicators.technical_windows(self.series)))
 
     @cached_property
     def features(self) -> DataFrame:
-        """Bars with all 41 features forward-filled and at stored scales."""
+        """Bars with all 41 features forward-filled and at stored scales: the
+        native windows and one grouped pass (EMA plus fill) share a single
+        exchange on the symbol."""
         cols = indicators.TECHNICAL_FEATURES + dynamics.DYNAMICS_FEATURES
-        filled = fill.forward_fill(self.features_raw, cols)
+        windows = dynamics.add_dynamics(indicators.technical_windows(self.series))
+        filled = indicators.with_ema_and_fill(windows, cols)
         return fill.conform(filled, {**indicators.TECHNICAL_SCALES, **dynamics.DYNAMICS_SCALES})
 
     # news and sentiment ---------------------------------------------------
@@ -75,8 +78,7 @@ class Layers:
     @cached_property
     def technical(self) -> DataFrame:
         """The technical table alone (no dynamics columns in the plan)."""
-        raw = indicators.technical_raw(self.series)
-        filled = fill.forward_fill(raw, indicators.TECHNICAL_FEATURES)
+        filled = indicators.technical_filled(self.series)
         return fill.conform(filled, indicators.TECHNICAL_SCALES)
 
     @cached_property
