@@ -19,10 +19,14 @@ def forward_fill(df: DataFrame, columns: list[str], symbol: str = "symbol",
 
 def conform(df: DataFrame, scales: dict[str, tuple[int, int]]) -> DataFrame:
     """Non-finite values to NULL, then round half away from zero to each
-    column's stored scale; a value too large for its precision is NULL.
+    column's stored scale; a value too large for its precision is NULL; a
+    column the frame lacks is added as NULL (the stored default).
     Integer columns (scale 0 with precision 19) become ``bigint``."""
     out = {}
     for name, (precision, scale) in scales.items():
+        if name not in df.columns:
+            out[name] = F.lit(None).cast("bigint" if scale == 0 and precision >= 19 else "double")
+            continue
         if scale == 0 and precision >= 19:
             out[name] = round_to_scale(F.col(name), 0, 38).cast("bigint")
         else:

@@ -3,8 +3,9 @@
 All sliding, lagged and running quantities are native window expressions on
 one per-symbol window, so they share a single exchange on the symbol.  The
 exponential averages are recursive and have no window-function form; they
-run in one grouped pandas pass per symbol whose output keeps the same
-partitioning, so the windows that follow add no second exchange.
+run first, in one narrow grouped pandas pass per symbol over the bar
+columns, and the native windows follow (Spark re-partitions the pass's
+output once by symbol).
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def _ema(values: np.ndarray, span: int) -> np.ndarray:
 
 def ema_macd(series: DataFrame) -> DataFrame:
     """EMA 12/26 and the price-scaled MACD, signal and histogram, lagged one row."""
-    return with_ema_and_fill(series.select(*SERIES_COLUMNS))
+    return with_ema(series)
 
 
 def rsi_atr_obv_vwap(series: DataFrame) -> DataFrame:
@@ -113,44 +114,52 @@ def technical_windows(series: DataFrame) -> DataFrame:
     return rsi_atr_obv_vwap(moving_average_bands(series))
 
 
-def _ema_pass_schema(df: DataFrame) -> T.StructType:
-    extra = [T.StructField(n, T.DoubleType()) for n in ("ema_12", "ema_26", "macd", "macd_signal", "macd_hist")]
-    return T.StructType([f for f in df.schema.fields if f.name not in {e.name for e in extra}] + extra)
-
-
-def with_ema_and_fill(df: DataFrame, fill_columns: list[str] | None = None) -> DataFrame:
-    """Add EMA 12/26 and the lagged MACD lines in one grouped pandas pass per
-    symbol, optionally forward-filling ``fill_columns`` in the same pass.
-
-    Placed after the native windows, the pass reuses their partitioning by
-    symbol, so a whole feature table costs a single exchange; the group is
-    one symbol's calendar-bounded history.
+EMA_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("open", T.DoubleType()),
+    T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.LongType()),
+    T.StructField("ema_12", T.DoubleType()),
+    T.StructField("ema_26", T.DoubleType()),
+    T.StructField("macd", T.DoubleType()),
+    T.StructField("macd_signal", T.DoubleType()),
+    T.StructField("macd_hist", T.DoubleType()),
+])
+
+
+def _ema_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("trade_date", kind="mergesort").reset_index(drop=True)
+    close = pdf["close"].to_numpy(dtype="float64")
+    e12, e26 = _ema(close, 12), _ema(close, 26)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        m = (e12 - e26) / close
+    m[~np.isfinite(m)] = np.nan
+    g = _ema(m, 9)
+    pdf["ema_12"], pdf["ema_26"] = e12, e26
+    pdf["macd"] = pd.Series(m).shift(1)
+    pdf["macd_signal"] = pd.Series(g).shift(1)
+    pdf["macd_hist"] = pdf["macd"] - pdf["macd_signal"]
+    return pdf[[f.name for f in EMA_SCHEMA.fields]]
+
+
+def with_ema(series: DataFrame) -> DataFrame:
+    """Add EMA 12/26 and the lagged MACD line, signal and histogram in one
+    grouped pandas pass per symbol over the seven bar columns only.
+
+    The group is one symbol's calendar-bounded history.  The pass is kept
+    narrow on purpose: shipping the bar columns through Arrow once and
+    re-partitioning them for the native windows that follow is cheaper
+    than sending every feature column through Python.
     """
-    schema = _ema_pass_schema(df)
-    names = [f.name for f in schema.fields]
-    fill = list(fill_columns or [])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("trade_date", kind="mergesort").reset_index(drop=True)
-        close = pdf["close"].to_numpy(dtype="float64")
-        e12, e26 = _ema(close, 12), _ema(close, 26)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            m = (e12 - e26) / close
-        m[~np.isfinite(m)] = np.nan
-        g = _ema(m, 9)
-        pdf["ema_12"], pdf["ema_26"] = e12, e26
-        pdf["macd"] = pd.Series(m).shift(1)
-        pdf["macd_signal"] = pd.Series(g).shift(1)
-        pdf["macd_hist"] = pdf["macd"] - pdf["macd_signal"]
-        if fill:
-            pdf[fill] = pdf[fill].ffill()
-        return pdf[names]
-    return df.groupBy("symbol").applyInPandas(run, schema)
+    return series.select(*SERIES_COLUMNS).groupBy("symbol").applyInPandas(_ema_group, EMA_SCHEMA)
 
 
 def add_technical(series: DataFrame) -> DataFrame:
     """The bar columns plus all 17 technical indicators before forward fill."""
-    return with_ema_and_fill(technical_windows(series))
+    return technical_windows(with_ema(series))
 
 
 def technical_raw(series: DataFrame) -> DataFrame:
@@ -159,8 +168,6 @@ def technical_raw(series: DataFrame) -> DataFrame:
 
 
 def technical_filled(series: DataFrame) -> DataFrame:
-    """All 17 technical indicators forward-filled within each symbol, in
-    one exchange: native windows, then one grouped pass that adds the
-    exponential averages and fills every column."""
-    out = with_ema_and_fill(technical_windows(series), TECHNICAL_FEATURES)
-    return out.select("symbol", "trade_date", *TECHNICAL_FEATURES)
+    """All 17 technical indicators forward-filled within each symbol."""
+    from tidemark.operators.fill import forward_fill
+    return forward_fill(technical_raw(series), TECHNICAL_FEATURES)

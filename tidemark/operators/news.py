@@ -22,7 +22,8 @@ def cleaned_articles(raw: DataFrame) -> DataFrame:
     normalised ticker list and the validation outcome.
 
     ``valid`` is false when the cleaned headline is empty, the publish time
-    is missing, or the ticker list is NULL or empty.
+    is missing, or the ticker list is NULL or empty; ``errors`` lists the
+    reasons.
     """
     body = blank_to_null(clean_markup(F.col("body")))
     lang = F.col("lang")
@@ -40,10 +41,15 @@ def cleaned_articles(raw: DataFrame) -> DataFrame:
     )
     valid = ((F.coalesce(F.length("headline"), F.lit(0)) > 0) & F.col("published_at").isNotNull()
              & F.col("tickers").isNotNull() & (F.size(F.col("tickers")) > 0))
+    errors = F.array_compact(F.array(
+        F.when(F.coalesce(F.length("headline"), F.lit(0)) == 0, F.lit("empty_headline")),
+        F.when(F.col("published_at").isNull(), F.lit("missing_published_at")),
+        F.when(F.col("tickers").isNull() | (F.size(F.col("tickers")) == 0), F.lit("no_tickers"))))
     return out.withColumns({
         "word_count": F.when(F.col("body_clean").isNotNull(),
                              F.size(F.split("body_clean", " "))).cast("int"),
         "valid": valid,
+        "errors": errors,
     })
 
 

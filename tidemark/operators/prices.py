@@ -246,3 +246,16 @@ def _unpivot(panel: DataFrame, date_col: str, fields, single_ticker):
     return (long.where(keep)
             .withColumn("volume", F.col("volume").cast("bigint"))
             .select("trade_date", "ticker", *fields))
+
+
+def normalize_vendor_bars(long: DataFrame, ingested_at=None) -> DataFrame:
+    """A long vendor frame to bronze rows: column names lower-cased with
+    spaces turned to underscores, ticker, date and OHLCV kept, a row with
+    any of them missing dropped, prices as NUMERIC(18,6), volume truncated
+    to an integer, and ``ingested_at`` stamped (now unless given)."""
+    renamed = long.toDF(*[c.lower().replace(" ", "_") for c in long.columns])
+    if "trade_date" not in renamed.columns and "date" in renamed.columns:
+        renamed = renamed.withColumnRenamed("date", "trade_date")
+    stamp = F.localtimestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp_ntz")
+    rows = complete_bars(renamed.select(*REQUIRED))
+    return typed_bars(rows).withColumn("ingested_at", stamp)

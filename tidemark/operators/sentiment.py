@@ -174,9 +174,13 @@ BODY_CAP = 1500
 TRUNCATION_MARK = "… [truncated]"
 
 
-def prompts(mentions: DataFrame, cap: int = BODY_CAP) -> DataFrame:
-    """The scorer input per mention: ticker, headline and the stripped body
-    cut at ``cap`` characters with a marker, omitted when empty."""
+def prompts(mentions: DataFrame, cap: int = BODY_CAP, style: str = "script") -> DataFrame:
+    """The scorer input per mention.  ``script``: ticker, headline and the
+    stripped body cut at ``cap`` characters with a marker, omitted when
+    empty.  ``task``: the headline and the whole body."""
+    if style == "task":
+        text = F.concat_ws("\n\n", F.col("headline"), F.coalesce(F.col("body_clean"), F.lit("")))
+        return mentions.select("article_id", "symbol", text.alias("prompt"))
     b = strip(F.coalesce(F.col("body_clean"), F.lit("")))
     b = F.when(F.length(b) > cap, F.concat(F.substring(b, 1, cap), F.lit(TRUNCATION_MARK))).otherwise(b)
     head = F.concat(F.lit("Ticker: "), F.col("symbol"), F.lit("\n\nHeadline: "), F.col("headline"))

@@ -30,7 +30,8 @@ def _finite(x: F.Column) -> F.Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def pooled_matrix(features: DataFrame, horizons=HORIZONS, train_share: float = 0.8) -> DataFrame:
+def pooled_matrix(features: DataFrame, horizons=HORIZONS, train_share: float = 0.8,
+                  order: str = "symbol") -> DataFrame:
     """The pooled matrix: 41 features as an array, next-period targets per
     horizon (the one-day return ``h`` rows ahead, as the pooled script
     defines it), incomplete rows dropped, and the coded split: the first
@@ -52,7 +53,24 @@ def pooled_matrix(features: DataFrame, horizons=HORIZONS, train_share: float = 0
     rows = rows.withColumn("target", (F.col("return_next") > 0).cast("int"))
     # The split reads the rows twice (counts per symbol, then positions);
     # cut the lineage once so the feature plan is not computed twice.
-    return with_pooled_split(rows.checkpoint(), train_share)
+    rows = rows.checkpoint()
+    if order == "date":
+        return with_time_split(rows, train_share)
+    return with_pooled_split(rows, train_share)
+
+
+def with_time_split(rows: DataFrame, train_share: float) -> DataFrame:
+    """A true time split: per horizon, rows on dates before the date holding
+    the ``floor(share * n)``-th row train.  Counts per date (bounded by the
+    calendar) are summed in date order; no global window over rows."""
+    per_day = rows.groupBy("horizon", "trade_date").agg(F.count(F.lit(1)).alias("_n"))
+    run = Window.partitionBy("horizon").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    tot = Window.partitionBy("horizon")
+    cut = per_day.select("horizon", "trade_date", F.sum("_n").over(run).alias("_upto"),
+                         F.floor(F.sum("_n").over(tot) * F.lit(train_share)).alias("_cut"))
+    out = rows.join(F.broadcast(cut), ["horizon", "trade_date"])
+    return out.withColumn("is_train", F.col("_upto") <= F.col("_cut")).select(
+        "horizon", "symbol", "trade_date", "close", "features", "return_next", "price_next", "target", "is_train")
 
 
 def with_pooled_split(rows: DataFrame, train_share: float) -> DataFrame:
