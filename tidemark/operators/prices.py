@@ -181,7 +181,12 @@ def fact_daily_prices(raw: DataFrame, dim_ticker: DataFrame, dim_date: DataFrame
     broadcast; the ticker dimension is left to the size-checked join
     selection (broadcast below the threshold, shuffle join above it).
     """
-    bars = adjusted(latest_fetch(raw)).withColumnRenamed("ticker", "symbol")
+    return fact_from_latest(latest_fetch(raw), dim_ticker, dim_date)
+
+
+def fact_from_latest(latest: DataFrame, dim_ticker: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """:func:`fact_daily_prices` from already de-duplicated bars."""
+    bars = adjusted(latest).withColumnRenamed("ticker", "symbol")
     keyed = (bars.join(dim_ticker.select("symbol", "ticker_id"), "symbol")
              .join(F.broadcast(dim_date.select("trade_date", "date_id")), "trade_date"))
     return keyed.select(*FACT_COLUMNS)

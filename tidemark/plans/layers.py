@@ -23,17 +23,24 @@ class Layers:
         self.landed = Landed(spark, root)
 
     # silver -------------------------------------------------------------
+    @cached_property
+    def latest(self) -> DataFrame:
+        """One bar per symbol and day; the dimensions are derived from the
+        same plan (its key set is exactly the complete rows' key set), so
+        Spark reuses one exchange instead of rescanning the bars."""
+        return prices.latest_fetch(self.landed.raw_bars)
+
     @cached_property
     def dim_ticker(self) -> DataFrame:
-        return prices.refresh_dim_ticker(self.landed.raw_bars, self.landed.ticker_profiles)
+        return prices.refresh_dim_ticker(self.latest, self.landed.ticker_profiles)
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return prices.refresh_dim_date(self.landed.raw_bars)
+        return prices.refresh_dim_date(self.latest)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return prices.fact_daily_prices(self.landed.raw_bars, self.dim_ticker, self.dim_date)
+        return prices.fact_from_latest(self.latest, self.dim_ticker, self.dim_date)
 
     @cached_property
     def series(self) -> DataFrame:
