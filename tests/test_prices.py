@@ -77,3 +77,13 @@ def test_unpivot_single_and_wide(spark):
                                  "Date date, Open double, High double, Low double, Close double, Volume double")
     one = ops.unpivot_single(flat, "XYZ").collect()
     assert one[0]["ticker"] == "XYZ" and one[0]["volume"] == 7
+
+
+def test_ordinal_matches_sorted_positions(spark):
+    from tidemark.functions.windows import ordinal
+    # made-up keys: one prefix holds most rows, plus one-character and non-ASCII keys
+    keys = [f"AA{i:04d}" for i in range(300)] + ["A", "B", "Z9", "ÄX", "a", "BRK.B", "0"]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "symbol string, payload int")
+    got = {r["symbol"]: r["n"] for r in ordinal(df.repartition(5), "symbol", "n", start=10).collect()}
+    expected = {k: 10 + i + 1 for i, k in enumerate(sorted(keys, key=lambda s: s.encode("utf-8")))}
+    assert got == expected

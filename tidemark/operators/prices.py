@@ -7,10 +7,12 @@ dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.windows import ordinal
+
 PRICE = T.DecimalType(18, 6)
 BAR_FIELDS = ["open", "high", "low", "close", "volume"]
 REQUIRED = ["ticker", "trade_date"] + BAR_FIELDS
@@ -129,10 +131,8 @@ def refresh_dim_ticker(raw: DataFrame, profiles: DataFrame, existing: DataFrame
     if existing is not None:
         symbols = symbols.join(existing.select("symbol"), "symbol", "left_anti")
         start = existing.agg(F.max("ticker_id")).first()[0] or 0
-    new = ticker_rows(symbols, profiles)
-    new = new.withColumn(
-        "ticker_id", (F.lit(start) + F.row_number().over(Window.orderBy("symbol"))).cast("int"))
-    new = new.select(*DIM_TICKER_COLUMNS)
+    new = ordinal(ticker_rows(symbols, profiles), "symbol", "ticker_id", start)
+    new = new.withColumn("ticker_id", F.col("ticker_id").cast("int")).select(*DIM_TICKER_COLUMNS)
     return new if existing is None else existing.select(*DIM_TICKER_COLUMNS).unionByName(new)
 
 
