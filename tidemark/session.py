@@ -7,13 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall-clock, adaptive execution with
-# partition coalescing and skew-join splitting, Arrow for pandas hops.
+# partition coalescing and skew-join splitting, Arrow for pandas hops, and
+# streaming state kept in RocksDB (on local disk, snapshotted to the
+# checkpoint) so per-key state can outgrow executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
