@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, data_dir, duck
 from tidemark.plans import models, reads
@@ -98,3 +99,27 @@ def test_snapshot_headlines_newest_first(spark, sf001):
         mine = sorted([m for m in promoted if m["symbol"] == sym],
                       key=lambda m: (-m["published_at"].timestamp(), m["article_id"]))[:6]
         assert list(r["headlines"]) == [m["headline"] for m in mine]
+
+
+def test_auc_across_value_buckets_matches_pairs(spark):
+    from tidemark.operators.forecasts import one_vs_rest_auc
+    # made-up scores: ties inside and across buckets, a NULL score, a NULL group key
+    rows = [("m1", 1, 0.10, True), ("m1", 1, 0.10, False), ("m1", 1, 0.30, False), ("m1", 1, 0.35, True),
+            ("m1", 1, 0.80, True), ("m1", 1, 0.81, False), ("m1", 1, 0.99, True), ("m1", 1, None, False),
+            (None, 1, 0.2, True), (None, 1, 0.7, False), (None, 1, 0.7, True)]
+    rows += [("m1", 1, i / 200.0, i % 3 == 0) for i in range(200)]
+    df = spark.createDataFrame(rows, "model_id string, cls int, score double, positive boolean")
+
+    def brute(items):
+        def below(a, b):  # NULL scores sort first, as in Spark's ascending order
+            return (a is None and b is not None) or (a is not None and b is not None and a < b)
+        pos = [s for s, p in items if p]
+        neg = [s for s, p in items if not p]
+        num = sum(1.0 if below(n, q) else 0.5 if n == q else 0.0 for q in pos for n in neg)
+        return num / (len(pos) * len(neg))
+
+    got = {r["model_id"]: r["auc"] for r in one_vs_rest_auc(df.drop("cls").withColumn("cls", F.lit(1)),
+                                                           ["model_id"], buckets=4).collect()}
+    for m in ("m1", None):
+        items = [(s, p) for mm, _, s, p in rows if mm == m]
+        assert got[m] == pytest.approx(brute(items))
