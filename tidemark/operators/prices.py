@@ -184,9 +184,15 @@ def fact_daily_prices(raw: DataFrame, dim_ticker: DataFrame, dim_date: DataFrame
     return fact_from_latest(latest_fetch(raw), dim_ticker, dim_date)
 
 
+def keyless_bars(latest: DataFrame) -> DataFrame:
+    """De-duplicated bars with adjusted close and typical price, named by
+    ``symbol``: the fact's columns without the dimension keys."""
+    return adjusted(latest).withColumnRenamed("ticker", "symbol")
+
+
 def fact_from_latest(latest: DataFrame, dim_ticker: DataFrame, dim_date: DataFrame) -> DataFrame:
     """:func:`fact_daily_prices` from already de-duplicated bars."""
-    bars = adjusted(latest).withColumnRenamed("ticker", "symbol")
+    bars = keyless_bars(latest)
     keyed = (bars.join(dim_ticker.select("symbol", "ticker_id"), "symbol")
              .join(F.broadcast(dim_date.select("trade_date", "date_id")), "trade_date"))
     return keyed.select(*FACT_COLUMNS)

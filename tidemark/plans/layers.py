@@ -42,9 +42,17 @@ class Layers:
     def fact(self) -> DataFrame:
         return prices.fact_from_latest(self.latest, self.dim_ticker, self.dim_date)
 
+    @cached_property
+    def bars(self) -> DataFrame:
+        """The fact's rows without its dimension keys.  Every de-duplicated
+        bar's symbol and date are in the dimensions by construction, so the
+        two key joins never drop a row; jobs that do not need the keys skip
+        them (and the dimension scans a filtered read would otherwise pay)."""
+        return prices.keyless_bars(self.latest)
+
     @cached_property
     def series(self) -> DataFrame:
-        return indicators.price_series(self.fact)
+        return indicators.price_series(self.bars)
 
     # gold ---------------------------------------------------------------
     @cached_property

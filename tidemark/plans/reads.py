@@ -52,7 +52,7 @@ def list_prices(spark: SparkSession, root: str, symbols=None, start="1900-01-01"
     required)."""
     if start is None:
         raise ValueError("a start date is required")
-    rows = Layers(spark, root).fact
+    rows = Layers(spark, root).bars
     syms = upper_symbols(symbols)
     if syms is not None:
         rows = rows.where(F.col("symbol").isin(syms))
