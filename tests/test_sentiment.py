@@ -154,3 +154,28 @@ def test_latest_sentiment_one_per_symbol(spark, sf001):
     assert {r["symbol"]: r["trade_date"] for r in rows} == last
     assert all(r["sentiment_label"] in ("Positive", "Negative", "Neutral") for r in rows)
     assert all(not math.isnan(r["avg_relevance"]) for r in rows)
+
+
+def test_reject_counts_per_reason(spark):
+    import datetime as dt
+
+    from tidemark.operators.sentiment import reject_counts
+    from tidemark.sources.landed import SCORER_REPLIES
+    t0 = dt.datetime(2024, 1, 2, 9, 0)
+    good = '{"sentiment_label": "UP", "sentiment_score": 0.5, "relevance": 80, "analysis_summary": "s"}'
+    # made-up scorer replies: one pair per rejection reason, plus a retried pair that ends accepted
+    replies = [
+        ("a1", "X", 1, None, "timeout"),
+        ("a2", "X", 1, "[1, 2]", None),
+        ("a3", "X", 1, '{"sentiment_label": "UP"}', None),
+        ("a4", "X", 1, good.replace('"UP"', '"up"'), None),
+        ("a5", "X", 1, good.replace("0.5", "1.5"), None),
+        ("a6", "X", 1, good.replace("80", "101"), None),
+        ("a7", "X", 1, None, "timeout"), ("a7", "X", 2, good, None),
+        ("a8", "X", 1, good, None), ("a8", "X", 1, good, None),
+    ]
+    rows = [(i, a, tk, t0, att, rep, err) for i, (a, tk, att, rep, err) in enumerate(replies)]
+    df = spark.createDataFrame(rows, SCORER_REPLIES)
+    got = {r["reason"]: r["n"] for r in reject_counts(df).collect()}
+    assert got == {"no_reply": 1, "not_json_object": 1, "missing_key": 1, "bad_label": 1,
+                   "bad_score": 1, "bad_relevance": 1}

@@ -85,6 +85,13 @@ def parse_strict(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, bad
 
 
+def reject_counts(replies: DataFrame) -> DataFrame:
+    """How many (article, ticker) pairs the strict parser rejects, per
+    reason: the failure report of a scoring run."""
+    bad = parse_strict(replies)[1]
+    return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+
+
 def parse_lenient(replies: DataFrame) -> DataFrame:
     """One score per pair: defaults for missing fields (0, CONSTANT, 50,
     empty summary), the label upper-cased, no range checks; a pair with no
