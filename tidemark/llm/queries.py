@@ -8,12 +8,13 @@ Tokenizer files are looked up in ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe_count, decontaminate, language, simhash, toxicity
-from tidemark.llm.common import fold, table
+from tidemark.llm import bpe_count, decontaminate, language, order_minhash, pieces, pii, simhash, token_store, toxicity
+from tidemark.llm.common import fold, scratch_path, table
 
 
 def tokenizer_file(name: str) -> str:
@@ -64,3 +65,53 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
                     count.alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > 1024))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all documents as token-id shards and returns each one's place and checksum, read from them."""
+    path = scratch_path(spark, "token-ids")
+    token_store.write(table(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    found = token_store.read(spark, path, lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),), "ids_crc32 bigint")
+    return found.withColumnRenamed("key", "doc_id")
+
+
+def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Sampled piece ids of each document, and whether they decode to its text."""
+    codec = pieces.PieceCodec(spark, tokenizer_file("piece_bpe_32k.model"))
+    return (table(spark, root, "documents")
+            .select("doc_id", "text", codec.encode(F.col("doc_id"), F.col("text")).alias("ids"))
+            .select("doc_id", F.size("ids").alias("n_pieces"),
+                    (codec.decode(F.col("ids")) == F.coalesce("text", F.lit(""))).alias("lossless"), "ids"))
+
+
+def order_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Order-sensitive fingerprint of each document, compared with an edited copy and with the next document.
+
+    The edited copy ends with the beginning of the next document instead of its own second half.
+    """
+    docs = table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows, order = order_minhash.neighbours(docs, "doc_id", "text")
+    rows = (rows.withColumn("prints", order_minhash.fingerprint(F.col("text")))
+            .select("*", F.lead("text").over(order).alias("next_text"), F.lead("prints").over(order).alias("next_prints"))
+            .filter(~F.col("guest")))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    found = (rows.select("doc_id", F.length("text").cast("bigint").alias("n_chars"), "prints", "next_prints", edited.alias("edited"))
+             .withColumn("edited_prints", order_minhash.fingerprint(F.col("edited"))))
+    return found.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        order_minhash.as_text(F.col("prints")).alias("fingerprint"),
+        order_minhash.as_text(F.col("edited_prints")).alias("edited_fingerprint"),
+        order_minhash.likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
+        order_minhash.likeness(F.col("prints"), F.col("next_prints")).alias("near_next"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts and hash of the checked spans, and all spans."""
+    docs = table(spark, root, "documents")
+    model = pii.fit(docs)
+    text = F.coalesce("text", F.lit(""))
+    count = lambda kind: F.size(F.filter("sure", lambda s: s["kind"] == pii.KINDS.index(kind))).cast("bigint").alias(f"n_{kind}")
+    return (docs.select("doc_id", text.alias("text")).withColumn("sure", pii.checked(F.col("text")))
+            .select("doc_id", *map(count, pii.KINDS), F.sha2(pii.as_text(F.col("sure")), 256).alias("base_sha256"),
+                    pii.as_text(pii.spans(F.col("text"), F.col("sure"), model)).alias("spans")))
