@@ -85,7 +85,7 @@ class PieceSampler:
         spelled = np.flatnonzero(~single & (chars != BETWEEN))
         found.append((spelled, spelled + 1, self.size + chars[spelled]))
         start, end, piece = (np.concatenate(x) for x in zip(*found))
-        order = np.lexsort((start, end, depth[end]))
+        order = np.argsort(depth[end] * len(chars) + end, kind="stable")
         return start[order], end[order], piece[order], depth[end[order]], ends - lengths, ends
 
     def draw(self, words: list[str], at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +174,7 @@ class PieceCodec:
 
         @F.pandas_udf("array<int>")
         def ids(keys: pd.Series, texts: pd.Series) -> pd.Series:
-            found = [ids for own in blocks(texts, 4_000_000) for ids in shared.value.encode([*keys[own]], [*texts[own]])]
+            found = [ids for own in blocks(texts, 1_000_000) for ids in shared.value.encode([*keys[own]], [*texts[own]])]
             return pd.Series(found, dtype=object)
 
         return ids(F.coalesce(key.cast("string"), F.lit("")), text)
