@@ -51,9 +51,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Sampled piece ids of all documents, and whether they decode to the text."""
     codec = pieces.PieceCodec(spark, tokenizer_file("piece_bpe_32k.model"))
-    return (docs.select("doc_id", "lang", "source", "text", codec.encode(F.col("doc_id"), F.col("text")).alias("ids"))
-            .select("doc_id", "lang", "source", "ids",
-                    (codec.decode(F.col("ids")) == F.coalesce("text", F.lit(""))).alias("lossless")))
+    return (docs.select("doc_id", "lang", "source", codec.encode(F.col("doc_id"), F.col("text")).alias("found"))
+            .select("doc_id", "lang", "source", "found.ids", "found.lossless"))
 
 
 STAGES = [

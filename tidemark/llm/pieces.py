@@ -10,6 +10,7 @@ it is computed.  Decoding gives back the text exactly.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -169,15 +170,22 @@ class PieceCodec:
             self.shared = spark.sparkContext.broadcast(PieceSampler(file.read(), sharpness, seed))
 
     def encode(self, key: Column, text: Column) -> Column:
-        """Array of piece ids; null and empty texts have none.  Rows with equal key and text get equal pieces."""
+        """Struct of ``ids``, the piece ids, and ``lossless``, whether they decode to the text.
+
+        Null and empty texts have no ids.  Rows with equal key and text get equal pieces.
+        """
         shared = self.shared
 
-        @F.pandas_udf("array<int>")
-        def ids(keys: pd.Series, texts: pd.Series) -> pd.Series:
-            found = [ids for own in blocks(texts, 1_000_000) for ids in shared.value.encode([*keys[own]], [*texts[own]])]
-            return pd.Series(found, dtype=object)
+        @F.pandas_udf("ids array<int>, lossless boolean")
+        def encoded(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+            codec = shared.value
+            for keys, texts in batches:
+                for own in blocks(texts, 1_000_000):
+                    found = codec.encode([*keys[own]], [*texts[own]])
+                    same = [codec.decode(ids) == (t or "") for ids, t in zip(found, texts[own])]
+                    yield pd.DataFrame({"ids": found, "lossless": same})
 
-        return ids(F.coalesce(key.cast("string"), F.lit("")), text)
+        return encoded(F.coalesce(key.cast("string"), F.lit("")), text)
 
     def decode(self, ids: Column) -> Column:
         """The text that was encoded; no ids (or null) give an empty one."""

@@ -79,9 +79,8 @@ def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Sampled piece ids of each document, and whether they decode to its text."""
     codec = pieces.PieceCodec(spark, tokenizer_file("piece_bpe_32k.model"))
     return (table(spark, root, "documents")
-            .select("doc_id", "text", codec.encode(F.col("doc_id"), F.col("text")).alias("ids"))
-            .select("doc_id", F.size("ids").alias("n_pieces"),
-                    (codec.decode(F.col("ids")) == F.coalesce("text", F.lit(""))).alias("lossless"), "ids"))
+            .select("doc_id", codec.encode(F.col("doc_id"), F.col("text")).alias("found"))
+            .select("doc_id", F.size("found.ids").alias("n_pieces"), "found.lossless", "found.ids"))
 
 
 def order_fingerprints(spark: SparkSession, root: str) -> DataFrame:
