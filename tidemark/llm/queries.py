@@ -23,8 +23,7 @@ def tokenizer_file(name: str) -> str:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.ToxicityModel:
     """Classifier fitted on the labelled documents outside fold 0 of 5."""
-    labels = table(spark, root, "labels").select("doc_id", "toxic").filter(fold(F.col("doc_id"), 5) != 0)
-    return toxicity.fit(docs.select("doc_id", "text").join(labels.dropDuplicates(["doc_id"]), "doc_id"))
+    return toxicity.fit(docs, table(spark, root, "labels").filter(fold(F.col("doc_id"), 5) != 0))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

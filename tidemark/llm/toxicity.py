@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -146,26 +147,28 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total + self.bias))))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", *,
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", *,
         sample: int = 6000, terms: dict[str, list[str]] = IDENTITY_TERMS, penalty: float = 1.0) -> ToxicityModel:
-    """Model fitted on at most ``sample`` rows of each label.
+    """Model fitted on at most ``sample`` keys of each label, 0 and 1.
 
-    Rows whose label is neither 0 nor 1 teach nothing; a null text counts as
-    empty.  Without any labelled row every text gets a score of 0.25.
+    Other labels and null keys teach nothing, of two labels for a key the higher
+    counts, and a null text is empty.  Without any labelled text every text gets a
+    score of 0.25.  The keys are chosen before any text is read, so only the
+    chosen texts move.
     """
-    rows = labelled.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label"),
-                           F.xxhash64(F.col(key).cast("string")).alias("rank"))
+    known = labels.groupBy(F.col(key).alias("key")).agg(F.max(F.col(label).cast("int")).alias("label")).filter("key is not null")
+    chosen = reduce(DataFrame.unionByName, (
+        known.filter(F.col("label") == value).withColumn("rank", F.xxhash64(F.col("key").cast("string"))).orderBy("rank", "key").limit(sample)
+        for value in (0, 1)))
+    rows = (docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+            .join(F.broadcast(chosen), "key").select("text", "label", "rank"))
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["rank", "text"])
         weights, bias = fit_weights(frame["text"].tolist(), frame["label"].to_numpy(float), terms, penalty)
         return pd.DataFrame({"weights": [weights.astype("<f4").tobytes()], "bias": [bias]})
 
-    chosen = None
-    for value in (0, 1):
-        part = rows.filter(F.col("label") == value).orderBy("rank").limit(sample)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    found = chosen.groupBy().applyInPandas(learn, "weights binary, bias double").first()
+    found = rows.groupBy().applyInPandas(learn, "weights binary, bias double").first()
     if found is None:
         return ToxicityModel(np.zeros(BUCKETS), float(np.log(1 / 3)))
     return ToxicityModel(np.frombuffer(found["weights"], "<f4"), found["bias"])
