@@ -89,7 +89,8 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                yield pd.DataFrame(parse_arc(name.rsplit("/", 1)[-1], unpacked(content)), columns=columns)
+                if rows := [*parse_arc(name.rsplit("/", 1)[-1], unpacked(content))]:
+                    yield pd.DataFrame(rows, columns=columns)
 
     columns = [x.split()[0] for x in RECORD.split(", ")]
     return files(spark, path).mapInPandas(parse, RECORD)
@@ -145,7 +146,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                     own = "WARC-Refers-To" not in headers
                     rows.append((headers["WARC-Record-ID"][1:-1], headers["WARC-Type"], headers.get("WARC-Refers-To", "<>")[1:-1] or None,
                                  http, len(payload) if own else None, hashlib.sha256(payload).hexdigest() if own else None))
-                yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
+                if rows:
+                    yield pd.DataFrame(rows, columns=columns).astype({"payload_bytes": "Int64"})
 
     schema = "record_id string, record_type string, refers_to string, http binary, payload_bytes bigint, payload_digest string"
     columns = [x.split()[0] for x in schema.split(", ")]

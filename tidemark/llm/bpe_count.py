@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import Memo
+from tidemark.llm.common import Memo, Remembering
 
 # The split pattern of byte-level tokenizers: contractions, words, numbers and signs with a space before, white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -31,7 +31,7 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
 
 
-class TokenCounter:
+class TokenCounter(Remembering):
     """Counts the tokens that a byte-level tokenizer file gives a text."""
 
     def __init__(self, definition: str):
@@ -43,7 +43,6 @@ class TokenCounter:
         self.merges = {(number(a), number(b)): (rank, number(a + b)) for rank, (a, b) in reversed([*enumerate(merges)])}
         special = sorted((t["content"] for t in parts["added_tokens"]), key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        self.memo = None
 
     def count_word(self, word: str) -> int:
         symbols: list[int | None] = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]

@@ -32,6 +32,15 @@ class Memo(dict):
         return value
 
 
+class Remembering:
+    """A model with a ``memo`` that fills up where it is used and stays there when the model is sent."""
+
+    memo: Memo | None = None
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "memo"}
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 

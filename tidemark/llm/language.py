@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import Memo
+from tidemark.llm.common import Memo, Remembering
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 4  # letters of an n-gram
@@ -39,18 +39,19 @@ def count_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
                 for token, n in tokens.items():
                     for word in WORD.findall(token.lower()):
                         words[word[:64]] += n
-                yield pd.DataFrame({"lang": name, "word": list(words), "n": list(words.values())})
+                if words:
+                    yield pd.DataFrame({"lang": name, "word": list(words), "n": list(words.values())})
 
     rows = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
     return (rows.mapInPandas(counts, "lang string, word string, n bigint")
             .groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
 
-class LanguageModel:
+class LanguageModel(Remembering):
     """Log frequencies per language of frequent words and n-grams."""
 
     def __init__(self, languages: list[str], entries: list[tuple[str, str, float]], floor: float):
-        self.languages, self.memo = languages, None
+        self.languages = languages
         at = {name: i for i, name in enumerate(languages)}
         self.known: dict[str, list[float]] = {}
         for name, piece, share in entries:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import Memo
+from tidemark.llm.common import Memo, Remembering
 
 # Identity terms by kind: a term may be swapped for any other of its list.
 IDENTITY_TERMS = {
@@ -132,11 +132,11 @@ def fit_weights(texts: list[str], labels: np.ndarray, terms: dict[str, list[str]
     return weights * scale, float(bias)
 
 
-class ToxicityModel:
+class ToxicityModel(Remembering):
     """Linear weights; remembers the summed weight of each token it has met."""
 
     def __init__(self, weights: np.ndarray, bias: float):
-        self.weights, self.bias, self.memo = weights.tolist(), bias, None
+        self.weights, self.bias = weights.tolist(), bias
 
     def score(self, text: str | None) -> float:
         if self.memo is None:
