@@ -74,7 +74,7 @@ class LanguageModel(Remembering):
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood per root of the word count."""
         if self.memo is None:
-            self.memo = Memo(self.token_scores)
+            self.memo = Memo(self.token_scores, 700_000)
         found = [(s, n) for t, n in Counter((text or "").split()).items() if (s := self.memo[t]) is not None]
         if not found or not self.languages:
             return UNKNOWN, 0.0

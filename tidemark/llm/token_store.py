@@ -113,7 +113,7 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, key: str = "doc_id",
         kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         width = int(kind[2])
         # The tokenizer drops spaces, and no token spans one: each space-free part has its own ids.
-        memo = Memo(lambda part: np.array(tokenizer.encode(part, add_special_tokens=False).ids, kind).tobytes(), 300_000)
+        memo = Memo(lambda part: np.array(tokenizer.encode(part, add_special_tokens=False).ids, kind).tobytes(), 1_000_000)
         end = b"" if end_id is None else np.array([end_id], kind).tobytes()
         keys, documents, held, number = [], [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
