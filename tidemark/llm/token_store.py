@@ -18,6 +18,7 @@ key kept there is an exact fingerprint, so a missing key is never found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,25 @@ from tokenizers import Tokenizer
 from tidemark.llm.common import Memo, mixed
 
 MARK = 0x3153444954  # "TIDS1" read as a number
+ENDINGS = "".join(set(punctuation) - set("'<|>"))  # signs that neither contractions nor special tokens hold
+
+
+def part_encoder(tokenizer: Tokenizer, kind: str) -> Memo:
+    """Packed ids of texts without spaces, remembered by word.
+
+    The tokenizer drops white space, lowers letters and never joins a letter and a
+    sign after it, so a word has the same ids in any case and before any signs.
+    """
+    def ids(part: str) -> bytes:
+        word = part.rstrip(ENDINGS)
+        if word != part and word[-1:].isalpha():
+            return memo[word] + memo[part[len(word):]]
+        if part.isascii() and part.isalpha() and part != (lower := part.lower()):
+            return memo[lower]
+        return np.array(tokenizer.encode(part, add_special_tokens=False).ids, kind).tobytes()
+
+    memo = Memo(ids, 1_000_000)
+    return memo
 
 
 def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,14 +132,13 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, key: str = "doc_id",
         tokenizer = Tokenizer.from_str(definition.value)
         kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         width = int(kind[2])
-        # The tokenizer drops spaces, and no token spans one: each space-free part has its own ids.
-        memo = Memo(lambda part: np.array(tokenizer.encode(part, add_special_tokens=False).ids, kind).tobytes(), 1_000_000)
+        memo = part_encoder(tokenizer, kind)
         end = b"" if end_id is None else np.array([end_id], kind).tobytes()
         keys, documents, held, number = [], [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for k, missing, t in zip(batch["key"], batch["missing"], batch["text"]):
                 keys.append(None if missing else k)
-                documents.append(b"".join(map(memo.__getitem__, t.split(" "))) + end)
+                documents.append(b"".join(map(memo.__getitem__, t.replace("\n", " ").split(" "))) + end)
                 held += len(documents[-1]) // width
                 if held >= shard_ids:
                     yield pd.DataFrame({"content": [pack(number, keys, documents, width)]})
@@ -145,7 +164,7 @@ def read(spark, path: str, summary, fields: str) -> DataFrame:
 
     def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            heads = [np.frombuffer(c, "<i8", 9) for c in batch["content"]]
+            heads = [np.frombuffer(c, "<i8") for c in batch["head"]]
             yield pd.DataFrame({"shard": [h[2] for h in heads], "total": [h[8] for h in heads]}, dtype="int64")
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,7 +181,7 @@ def read(spark, path: str, summary, fields: str) -> DataFrame:
 
     schema = f"shard bigint, key bigint, start bigint, n_tokens bigint, {fields}"
     names = [x.split()[0] for x in schema.split(",")]
-    before = (files.mapInPandas(totals, "shard bigint, total bigint")
+    before = (files.select(F.substring("content", 1, 72).alias("head")).mapInPandas(totals, "shard bigint, total bigint")
               .selectExpr("shard", "sum(total) over (order by shard) - total as before"))
     return (files.mapInPandas(documents, schema).join(before, "shard")
             .withColumn("start", F.col("start") + F.col("before")).drop("shard", "before"))
