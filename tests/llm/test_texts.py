@@ -158,6 +158,9 @@ def test_token_shards(spark):
         want.append((i, start, len(tokens), zlib.crc32(np.array(tokens, "<u4").tobytes())))
         start += len(tokens)
     assert [tuple(r) for r in rows] == want
+    encoder = token_store.PartEncoder(own)
+    for text in ["It's. I'M... Word, word WORD!! 'S. 12.5 a_b_", "<|ENDOFTEXT|> a<|endoftext|>. <|endoftext|>,", "É. e\u0301. \n\n.\u0301 ΑΣ. İx.\t\x1c.x"]:
+        assert encoder.encode(text) == encoder.packed(own.encode(text, add_special_tokens=False).ids)
     shard = token_store.Shard(token_store.pack(0, [None, 4, 4, 8], [b"\1\0", b"\2\0\3\0", b"", b"\4\0"], 2))
     assert [x.tolist() for x in shard.find(np.array([4, 8, 5]))] == [[1, 3, 0], [2, 1, 0]] and shard.document(1).tolist() == [2, 3]
 

@@ -27,28 +27,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.common import Memo, mixed
+from tidemark.llm.common import Memo, Remembering, mixed
 
 MARK = 0x3153444954  # "TIDS1" read as a number
 ENDINGS = "".join(set(punctuation) - set("'<|>"))  # signs that neither contractions nor special tokens hold
 
 
-def part_encoder(tokenizer: Tokenizer, kind: str) -> Memo:
-    """Packed ids of texts without spaces, remembered by word.
+class PartEncoder(Remembering):
+    """Packed ids of texts, remembered by word from one task to the next.
 
     The tokenizer drops white space, lowers letters and never joins a letter and a
     sign after it, so a word has the same ids in any case and before any signs.
     """
-    def ids(part: str) -> bytes:
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.width = tokenizer, 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+
+    def packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, f"<u{self.width}").tobytes()
+
+    def part(self, part: str) -> bytes:
         word = part.rstrip(ENDINGS)
         if word != part and word[-1:].isalpha():
-            return memo[word] + memo[part[len(word):]]
+            return self.memo[word] + self.memo[part[len(word):]]
         if part.isascii() and part.isalpha() and part != (lower := part.lower()):
-            return memo[lower]
-        return np.array(tokenizer.encode(part, add_special_tokens=False).ids, kind).tobytes()
+            return self.memo[lower]
+        return self.packed(self.tokenizer.encode(part, add_special_tokens=False).ids)
 
-    memo = Memo(ids, 1_000_000)
-    return memo
+    def encode(self, text: str) -> bytes:
+        if self.memo is None:
+            self.memo = Memo(self.part, 1_000_000)
+        return b"".join(map(self.memo.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,20 +134,16 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, key: str = "doc_id",
     is closed once it holds ``shard_ids`` ids.  Shards are written through Spark's
     committed output, so a lost executor leaves no half file behind.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    shared = docs.sparkSession.sparkContext.broadcast(PartEncoder(Tokenizer.from_file(tokenizer_file)))
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        width = int(kind[2])
-        memo = part_encoder(tokenizer, kind)
-        end = b"" if end_id is None else np.array([end_id], kind).tobytes()
+        encoder = shared.value
+        width, end = encoder.width, b"" if end_id is None else encoder.packed([end_id])
         keys, documents, held, number = [], [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             for k, missing, t in zip(batch["key"], batch["missing"], batch["text"]):
                 keys.append(None if missing else k)
-                documents.append(b"".join(map(memo.__getitem__, t.replace("\n", " ").split(" "))) + end)
+                documents.append(encoder.encode(t) + end)
                 held += len(documents[-1]) // width
                 if held >= shard_ids:
                     yield pd.DataFrame({"content": [pack(number, keys, documents, width)]})
