@@ -46,6 +46,14 @@ def test_toxicity_ignores_swapped_groups(spark):
     assert toxicity.fit(docs.limit(0), labels).score("any") == pytest.approx(0.25)
 
 
+def test_toxicity_prior_is_the_same_for_any_sample(spark):
+    # Made-up labels: one text in six is toxic, and no word tells which.
+    docs = documents(spark, ["some words"] * 240)
+    labels = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(240)], "doc_id long, toxic int")
+    whole, part = (toxicity.fit(docs, labels, sample=n).score("some words") for n in (1000, 30))
+    assert part == pytest.approx(whole, abs=0.01) and whole < 0.4
+
+
 @pytest.mark.parametrize("long_list", [64, 1])
 def test_simhash_components_match_all_pairs(spark, long_list):
     draw = random.Random(4)

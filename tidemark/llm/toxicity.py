@@ -6,7 +6,8 @@ identity term for another one of the same kind in a labelled text, so a
 neutral mention of a group does not raise the score.
 
 Training reads a bounded sample of the labelled rows (``sample`` per label,
-chosen by a hash of the id) in one task; scoring reads every text whole.
+chosen by a hash of the id) in one task, in which each row counts for as many
+labelled rows as it was chosen from; scoring reads every text whole.
 """
 
 from __future__ import annotations
@@ -86,35 +87,38 @@ class Rows:
         return np.bincount(self.at, errors[self.row] * self.value, BUCKETS)
 
 
-def fit_weights(texts: list[str], labels: np.ndarray, terms: dict[str, list[str]], penalty: float,
+def fit_weights(texts: list[str], labels: np.ndarray, counts: np.ndarray, terms: dict[str, list[str]], penalty: float,
                 steps: int = 250, sparsity: float = 1e-4) -> tuple[np.ndarray, float]:
     """Sparse weights and a bias that minimise log loss + ``penalty`` x squared change under swaps.
 
     Features are scaled by how much oftener texts of one label hold them, and
     left out where that says little; the rest are fitted by accelerated
-    proximal gradient steps.
+    proximal gradient steps.  Each text counts for ``counts`` texts of its label.
     """
     memo, swap = Memo(word_features), IdentitySwap(terms)
     rows = [text_features(t, memo) for t in texts]
-    changes = []
-    for text, (at, value) in zip(texts, rows):
+    changes, pull = [], []
+    for text, (at, value), count in zip(texts, rows, counts):
         if (other := swap(text)) != text:
             at2, value2 = text_features(other, memo)
             changes.append((np.concatenate([at, at2]), np.concatenate([value, -value2])))
+            pull.append(count)
     toxic, clean = (np.bincount(np.concatenate([at for (at, _), y in zip(rows, labels) if y == k] or [np.empty(0, int)]),
                                 minlength=BUCKETS) for k in (1, 0))
     ratio = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((clean + 0.5) / (len(labels) - labels.sum() + 1))
     scale = np.where((np.abs(ratio) > 0.7) & (toxic + clean > 1), np.abs(ratio), 0)
     x, pairs = Rows(rows, scale), Rows(changes, scale)
-    share = np.where(labels == 1, 0.5 / max(1, labels.sum()), 0.5 / max(1, len(labels) - labels.sum()))
-    share = np.sqrt(share / max(1, x.n))  # halfway between counting rows and counting labels alike
+    pull = 2 * penalty * np.array(pull) / (sum(pull) or 1)
+    n_toxic, n_clean = float(counts[labels == 1].sum()), float(counts[labels == 0].sum())
+    share = np.where(labels == 1, 0.5 / max(1, n_toxic), 0.5 / max(1, n_clean))
+    share = counts * np.sqrt(share / max(1, n_toxic + n_clean))  # halfway between counting rows and counting labels alike
     share /= share.sum() or 1
-    bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 3)))
+    bias = float(np.log((n_toxic + 1) / (n_clean + 3)))
     probe = np.ones(BUCKETS)
     for _ in range(12):  # the largest curvature bounds the step
         curved = x.gradient(x.times(probe) * share) / 4
         if pairs.n:
-            curved += 2 * penalty * pairs.gradient(pairs.times(probe)) / pairs.n
+            curved += pairs.gradient(pairs.times(probe) * pull)
         size = float(np.linalg.norm(curved)) or 1.0
         probe = curved / size
     step, weights, ahead, momentum = 1 / (1.1 * size + 0.25), np.zeros(BUCKETS), np.zeros(BUCKETS), 1.0
@@ -122,7 +126,7 @@ def fit_weights(texts: list[str], labels: np.ndarray, terms: dict[str, list[str]
         errors = (1 / (1 + np.exp(-np.clip(x.times(ahead) + bias, -30, 30))) - labels) * share
         slope = x.gradient(errors)
         if pairs.n:
-            slope += 2 * penalty * pairs.gradient(pairs.times(ahead)) / pairs.n
+            slope += pairs.gradient(pairs.times(ahead) * pull)
         moved = ahead - step * slope
         moved = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
         bias -= step * float(errors.sum())
@@ -149,7 +153,7 @@ class ToxicityModel(Remembering):
 
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", *,
         sample: int = 6000, terms: dict[str, list[str]] = IDENTITY_TERMS, penalty: float = 1.0) -> ToxicityModel:
-    """Model fitted on at most ``sample`` keys of each label, 0 and 1.
+    """Model fitted on at most ``sample`` keys of each label, 0 and 1, weighted by how often each label occurs in all.
 
     Other labels and null keys teach nothing, of two labels for a key the higher
     counts, and a null text is empty.  Without any labelled text every text gets a
@@ -157,15 +161,17 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "to
     chosen texts move.
     """
     known = labels.groupBy(F.col(key).alias("key")).agg(F.max(F.col(label).cast("int")).alias("label")).filter("key is not null")
+    sizes = {row["label"]: row["count"] for row in known.filter(F.col("label").isin(0, 1)).groupBy("label").count().collect()}
     chosen = reduce(DataFrame.unionByName, (
         known.filter(F.col("label") == value).withColumn("rank", F.xxhash64(F.col("key").cast("string"))).orderBy("rank", "key").limit(sample)
+        .withColumn("count", F.lit(max(1.0, sizes.get(value, 0) / sample)))
         for value in (0, 1)))
     rows = (docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-            .join(F.broadcast(chosen), "key").select("text", "label", "rank"))
+            .join(F.broadcast(chosen), "key").select("text", "label", "rank", "count"))
 
     def learn(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["rank", "text"])
-        weights, bias = fit_weights(frame["text"].tolist(), frame["label"].to_numpy(float), terms, penalty)
+        weights, bias = fit_weights(frame["text"].tolist(), frame["label"].to_numpy(float), frame["count"].to_numpy(float), terms, penalty)
         return pd.DataFrame({"weights": [weights.astype("<f4").tobytes()], "bias": [bias]})
 
     found = rows.groupBy().applyInPandas(learn, "weights binary, bias double").first()
