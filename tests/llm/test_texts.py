@@ -130,6 +130,25 @@ def test_checked_spans_and_redaction(spark):
     assert pii.fit(documents(spark, ODD)).thresholds == {}
 
 
+def test_personal_data_in_other_forms(spark):
+    # Made-up addresses and numbers: half of the texts write them as the patterns expect, half do not.
+    draw = random.Random(8)
+    phone = lambda: f"{draw.randint(200, 999)}-555-{draw.randint(1000, 9999)}"
+    texts = [t for i in range(150) for t in (
+        f"please call +1 {phone()} today", f"write to {sentence(i, 1)}@host.org soon", f"please call {phone()} today",
+        f"write to {sentence(i, 1)} [at] host.org soon", f"serial 4111 1111 1111 1112 and {draw.randint(10**19, 10**20 - 1)} sold")]
+    docs = documents(spark, texts)
+    model, text = pii.fit(docs), F.col("text")
+    rows = docs.select("text", pii.redacted(text, pii.spans(text, pii.checked(text), model)).alias("r")).collect()
+    for row in rows:
+        if row.text.startswith("please"):
+            assert row.r == "please call [PHONE] today"
+        elif row.text.startswith("write"):
+            assert row.r == "write to [EMAIL] soon"
+        else:
+            assert row.r == row.text
+
+
 def test_order_fingerprints(spark):
     line = sentence(5, 300)
     moved = " ".join(line.split()[150:] + line.split()[:150])

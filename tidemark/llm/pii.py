@@ -3,7 +3,8 @@
 Four kinds are found by pattern and check: email, ip, card and phone.  Wider
 generators propose more spans, one proposal for each kind a text could be, so
 proposals overlap.  Boosted trees score them from their format and the words
-around them; a kind's threshold is the lowest score at which held-out
+around them.  They learn from checked spans that are rewritten in forms which the
+patterns miss; a kind's threshold is the lowest score at which held-out
 proposals were right often enough.  Checked spans always stay.
 
 All of it is SQL functions: the trained trees become one expression, and spans
@@ -40,7 +41,7 @@ PROPOSALS = {
 }
 PART = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"  # a number of at most 255
 HINTS = {"email": "mail|contact|write", "ip": "ip|host|server|address", "card": "card|visa|credit|pay", "phone": "tel|phone|call|fax|mobile"}
-FEATURES = ["kind", "length", "digits", "groups", "longest", "dots", "spaces", "hyphens", "brackets", "luhn", "parts", "hint", "other_hint", "joined"]
+FEATURES = ["kind", "length", "digits", "groups", "longest", "dots", "spaces", "hyphens", "brackets", "luhn", "parts", "hint", "other_hint", "joined", "tail"]
 
 
 def located(text: Column, pattern: str, possible: Column) -> Column:
@@ -87,14 +88,63 @@ def proposed(text: Column) -> Column:
         values = {"kind": F.lit(kind), "length": F.length(found), "digits": count("0123456789"), "groups": F.size(groups),
                   "longest": F.coalesce(F.array_max(F.transform(groups, F.length)), F.lit(0)), "dots": count("."), "spaces": count(" "),
                   "hyphens": count("-"), "brackets": count("()[]"), "luhn": F.call_function("luhn_check", digits(found)).cast("int"),
-                  "parts": found.rlike(rf"^{PART}(\.{PART}){{3}}$").cast("int"), "hint": before.rlike(HINTS[KINDS[kind]]).cast("int"),
+                  "parts": found.rlike(r"(@|at[\])] ?)[^.@]+\." if kind == 0 else rf"^{PART}([^0-9]+{PART}){{3}}$").cast("int"), "hint": before.rlike(HINTS[KINDS[kind]]).cast("int"),
                   "other_hint": before.rlike("|".join(h for k, h in HINTS.items() if k != KINDS[kind])).cast("int"),
-                  "joined": F.substring(text, span["end"] + 1, F.lit(1)).rlike("[A-Za-z0-9]").cast("int")}
+                  "joined": F.substring(text, span["end"] + 1, F.lit(1)).rlike("[A-Za-z0-9]").cast("int"),
+                  "tail": found.rlike("[0-9]{3}[ ).-]{1,2}[0-9]{4}$").cast("int")}
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), *(F.coalesce(values[f], F.lit(0)).cast("int").alias(f) for f in FEATURES))
 
     return F.concat(F.transform(addresses, lambda s: described(s, 0)), *(F.transform(numbers, lambda s: described(s, k)) for k in (1, 2, 3)))
 
 
+def possible(p: Column) -> Column:
+    """Whether a proposal keeps the rule of its kind: a domain with a dot, numbers of at most 255, a card's check digit, a phone's length."""
+    return (F.when(p["kind"] == 2, p["digits"].between(14, 19) & (p["luhn"] == 1)).when(p["kind"] == 3, p["digits"].between(10, 15))
+            .otherwise(p["parts"] == 1))
+
+
+def rewritten(text: Column, sure: Column) -> Column:
+    """Array of (text, kind, start, end): each checked span in forms that the patterns miss, with the words around it."""
+    fours = lambda found, sign: F.regexp_replace(digits(found), "([0-9]{4})(?=[0-9])", f"$1{sign}")
+    forms = lambda kind, found: (
+        F.when(kind == 0, F.array(F.replace(found, F.lit("@"), F.lit(" [at] ")), F.replace(found, F.lit("@"), F.lit("(at)"))))
+        .when(kind == 1, F.array(F.translate(found, ".", "-")))
+        .when(kind == 2, F.array(fours(found, "."), fours(found, "  ")))
+        .otherwise(F.array(F.translate(found, "+", ""), F.translate(found, " -+", ".."), digits(found),
+                           F.regexp_replace(found, r"^\+([0-9]{1,3}[ .-]+)?", ""))))
+
+    def passages(s: Column) -> Column:
+        before = F.substring(text, F.greatest(s["start"] - 30, F.lit(0)) + 1, F.least(s["start"], F.lit(30)))
+        after = F.substring(text, s["end"] + 1, F.lit(10))
+        return F.transform(forms(s["kind"], F.substring(text, s["start"] + 1, s["end"] - s["start"])), lambda form: F.struct(
+            F.concat(before, form, after).alias("text"), s["kind"].alias("kind"), F.length(before).alias("start"),
+            (F.length(before) + F.length(form)).alias("end")))
+
+    return F.flatten(F.transform(sure, passages))
+
+
+def examples(docs: DataFrame, text: str, *keep: Column) -> DataFrame:
+    """The columns ``keep``, features and label of proposals known to be right (1) or wrong (0).
+
+    Right is what covers a rewritten span and has its kind; other readings of it are
+    wrong.  So are proposals that no checked span touches, except those that may well
+    be right: they keep the rule of their kind, and that rule is strict, a word before
+    them names the kind, or they end like a phone number.  These are left out.
+    """
+    whole = F.array(F.struct(F.col("text"), F.lit(-1).alias("kind"), F.lit(0).alias("start"), F.lit(0).alias("end")))
+    rows = (docs.select(*keep, F.col(text).alias("text")).filter(F.col("text").rlike(r"[0-9@]|at[\])]"))
+            .withColumn("sure", checked(F.col("text"))))
+    names = [c for c in rows.columns if c not in ("text", "sure")]
+    rows = (rows.select(*names, "sure", F.explode(F.concat(whole, rewritten(F.col("text"), F.col("sure")))).alias("made"))
+            .select(*names, "sure", "made", F.explode(proposed(F.col("made.text"))).alias("p")))
+    p, made = F.col("p"), F.col("made")
+    touches = lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"])
+    unclear = possible(p) & (p["kind"].isin(0, 2) | (p["hint"] == 1) | ((p["kind"] == 3) & (p["tail"] == 1)))
+    right = possible(p) & (p["kind"] == made["kind"]) & (p["start"] == made["start"]) & (p["end"] == made["end"])
+    return (rows.filter(F.when(made["kind"] < 0, ~unclear & ~F.exists("sure", touches)).otherwise(touches(made)))
+            .select(*names, "p.*", right.cast("int").alias("label")))
+
+
 @dataclass
 class PiiModel:
     """Boosted trees as nested (feature, limit, left, right) or a leaf's value, their weights, and each kind's threshold."""
@@ -117,19 +167,15 @@ class PiiModel:
 
 def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", *, sample: int = 20_000, precision: float = 0.99,
         trees: int = 8, depth: int = 4) -> PiiModel:
-    """Trees that learn from the proposals in about ``sample`` documents, chosen by a hash of their key.
+    """Trees that learn from ``examples`` in about ``sample`` documents, chosen by a hash of their key.
 
-    A proposal is right if a checked span of its kind covers it.  A third of the
-    documents sets the thresholds: per kind the lowest score from which on at
-    least ``precision`` of the proposals are right.  A kind without one adds nothing.
+    A third of the documents sets the thresholds: per kind the lowest score, of at
+    least a half, from which on at least ``precision`` of the possible proposals are
+    right.  A kind without one adds nothing.
     """
     share = min(1.0, sample / max(1, docs.count()))
     place = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000))
-    rows = (docs.filter(place < int(share * 1_000_000)).select(F.pmod(place, F.lit(3)).alias("part"), F.col(text).alias("text"))
-            .filter(F.col("text").rlike(r"[0-9@]|at[\])]"))
-            .select("part", checked(F.col("text")).alias("sure"), F.explode(proposed(F.col("text"))).alias("p")))
-    covers = F.exists("sure", lambda s: (s["kind"] == F.col("p.kind")) & (s["start"] <= F.col("p.start") + 1) & (s["end"] >= F.col("p.end")))
-    found = cut(rows.select("part", "p.*", covers.cast("int").alias("label")))
+    found = cut(examples(docs.filter(place < int(share * 1_000_000)), text, F.pmod(place, F.lit(3)).alias("part")))
     train = found.filter("part > 0")
     if train.select("label").distinct().count() < 2:
         return PiiModel([], [], {})
@@ -145,13 +191,13 @@ def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", *, sample: int
     model = PiiModel([nested(t._java_obj.rootNode()) if hasattr(t, "_java_obj") else nested(t._call_java("rootNode")) for t in fitted.trees],
                      list(fitted.treeWeights), {})
     # One row for each kind and hundredth of score.
-    held = (found.filter("part = 0").groupBy("kind", F.floor(100 * model.score(F.struct(*FEATURES))).alias("score"))
+    held = (found.filter("part = 0").filter(possible(F.struct(*FEATURES))).groupBy("kind", F.floor(100 * model.score(F.struct(*FEATURES))).alias("score"))
             .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy("kind", F.desc("score")).collect())
     for kind in range(len(KINDS)):
         right = n = 0
         for row in (r for r in held if r["kind"] == kind):
             right, n = right + row["right"], n + row["n"]
-            if right < precision * n:
+            if row["score"] < 50 or right < precision * n:
                 break
             model.thresholds[kind] = row["score"] / 100
     return model
@@ -166,7 +212,7 @@ def spans(text: Column, sure: Column, model: PiiModel) -> Column:
         return sure
     limit = lambda p: reduce(lambda rest, k: F.when(p["kind"] == k, model.thresholds[k]).otherwise(rest), model.thresholds, F.lit(2.0))
     apart = lambda a, b: (a["end"] <= b["start"]) | (b["end"] <= a["start"])
-    free = F.filter(proposed(text), lambda p: F.forall(sure, lambda s: apart(s, p)))
+    free = F.filter(proposed(text), lambda p: possible(p) & F.forall(sure, lambda s: apart(s, p)))
     scored = F.filter(F.transform(free, lambda p: F.struct((-model.score(p)).alias("rank"), p["start"].alias("start"), p["kind"].alias("kind"),
                                                            p["end"].alias("end"), limit(p).alias("limit"))), lambda p: -p["rank"] >= p["limit"])
     kept = F.aggregate(F.array_sort(scored), F.array().cast("array<struct<start:int,kind:int,end:int>>"), lambda out, p: F.when(
