@@ -149,6 +149,14 @@ def test_personal_data_in_other_forms(spark):
             assert row.r == row.text
 
 
+def test_personal_data_thresholds_cover_all_documents(spark):
+    # Made-up addresses and numbers: phones stand only in documents of one remainder of the key's hash.
+    rest = F.pmod(F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)), F.lit(3))
+    docs = documents(spark, [""] * 300).withColumn("text", F.when(rest == 1, F.concat(F.lit("call +1 523-555-"), F.col("doc_id") + 1000))
+                                                   .otherwise(F.concat(F.lit("write to a"), "doc_id", F.lit("@host.org"))))
+    assert {0, 3} <= set(pii.fit(docs).thresholds)
+
+
 def test_order_fingerprints(spark):
     line = sentence(5, 300)
     moved = " ".join(line.split()[150:] + line.split()[:150])

@@ -4,8 +4,8 @@ Four kinds are found by pattern and check: email, ip, card and phone.  Wider
 generators propose more spans, one proposal for each kind a text could be, so
 proposals overlap.  Boosted trees score them from their format and the words
 around them.  They learn from checked spans that are rewritten in forms which the
-patterns miss; a kind's threshold is the lowest score at which held-out
-proposals were right often enough.  Checked spans always stay.
+patterns miss; a kind's threshold is the lowest score at which the proposals of
+all documents were right often enough.  Checked spans always stay.
 
 All of it is SQL functions: the trained trees become one expression, and spans
 are found, scored and chosen within their row.
@@ -123,8 +123,8 @@ def rewritten(text: Column, sure: Column) -> Column:
     return F.flatten(F.transform(sure, passages))
 
 
-def examples(docs: DataFrame, text: str, *keep: Column) -> DataFrame:
-    """The columns ``keep``, features and label of proposals known to be right (1) or wrong (0).
+def examples(docs: DataFrame, text: str) -> DataFrame:
+    """Features and label of proposals known to be right (1) or wrong (0).
 
     Right is what covers a rewritten span and has its kind; other readings of it are
     wrong.  So are proposals that no checked span touches, except those that may well
@@ -132,17 +132,16 @@ def examples(docs: DataFrame, text: str, *keep: Column) -> DataFrame:
     them names the kind, or they end like a phone number.  These are left out.
     """
     whole = F.array(F.struct(F.col("text"), F.lit(-1).alias("kind"), F.lit(0).alias("start"), F.lit(0).alias("end")))
-    rows = (docs.select(*keep, F.col(text).alias("text")).filter(F.col("text").rlike(r"[0-9@]|at[\])]"))
+    rows = (docs.select(F.col(text).alias("text")).filter(F.col("text").rlike(r"[0-9@]|at[\])]"))
             .withColumn("sure", checked(F.col("text"))))
-    names = [c for c in rows.columns if c not in ("text", "sure")]
-    rows = (rows.select(*names, "sure", F.explode(F.concat(whole, rewritten(F.col("text"), F.col("sure")))).alias("made"))
-            .select(*names, "sure", "made", F.explode(proposed(F.col("made.text"))).alias("p")))
+    rows = (rows.select("sure", F.explode(F.concat(whole, rewritten(F.col("text"), F.col("sure")))).alias("made"))
+            .select("sure", "made", F.explode(proposed(F.col("made.text"))).alias("p")))
     p, made = F.col("p"), F.col("made")
     touches = lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"])
     unclear = possible(p) & (p["kind"].isin(0, 2) | (p["hint"] == 1) | ((p["kind"] == 3) & (p["tail"] == 1)))
     right = possible(p) & (p["kind"] == made["kind"]) & (p["start"] == made["start"]) & (p["end"] == made["end"])
     return (rows.filter(F.when(made["kind"] < 0, ~unclear & ~F.exists("sure", touches)).otherwise(touches(made)))
-            .select(*names, "p.*", right.cast("int").alias("label")))
+            .select("p.*", right.cast("int").alias("label")))
 
 
 @dataclass
@@ -169,14 +168,13 @@ def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", *, sample: int
         trees: int = 8, depth: int = 4) -> PiiModel:
     """Trees that learn from ``examples`` in about ``sample`` documents, chosen by a hash of their key.
 
-    A third of the documents sets the thresholds: per kind the lowest score, of at
-    least a half, from which on at least ``precision`` of the possible proposals are
-    right.  A kind without one adds nothing.
+    All documents set the thresholds: per kind the lowest score, of at least a half,
+    from which on at least ``precision`` of the possible proposals are right.  A kind
+    without one adds nothing.
     """
     share = min(1.0, sample / max(1, docs.count()))
     place = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1_000_000))
-    found = cut(examples(docs.filter(place < int(share * 1_000_000)), text, F.pmod(place, F.lit(3)).alias("part")))
-    train = found.filter("part > 0")
+    train = cut(examples(docs.filter(place < int(share * 1_000_000)), text))
     if train.select("label").distinct().count() < 2:
         return PiiModel([], [], {})
     table = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train)
@@ -191,11 +189,11 @@ def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", *, sample: int
     model = PiiModel([nested(t._java_obj.rootNode()) if hasattr(t, "_java_obj") else nested(t._call_java("rootNode")) for t in fitted.trees],
                      list(fitted.treeWeights), {})
     # One row for each kind and hundredth of score.
-    held = (found.filter("part = 0").filter(possible(F.struct(*FEATURES))).groupBy("kind", F.floor(100 * model.score(F.struct(*FEATURES))).alias("score"))
-            .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy("kind", F.desc("score")).collect())
+    scored = (examples(docs, text).filter(possible(F.struct(*FEATURES))).groupBy("kind", F.floor(100 * model.score(F.struct(*FEATURES))).alias("score"))
+              .agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy("kind", F.desc("score")).collect())
     for kind in range(len(KINDS)):
         right = n = 0
-        for row in (r for r in held if r["kind"] == kind):
+        for row in (r for r in scored if r["kind"] == kind):
             right, n = right + row["right"], n + row["n"]
             if row["score"] < 50 or right < precision * n:
                 break
