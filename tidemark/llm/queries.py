@@ -13,9 +13,13 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe_count, decontaminate, language, order_minhash, pieces, pii, simhash, token_store, toxicity
+from tidemark.llm import (bpe_count, decontaminate, divergence, hard_negatives, language, order_minhash, pieces, pii, simhash, token_store,
+                          toxicity, url_filter)
 from tidemark.llm.common import fold, scratch_path, table
 
+# Addresses that are let in or kept out with all pages and subdomains below them: host, path, verdict.
+LISTED = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -113,3 +117,22 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return (docs.select("doc_id", text.alias("text")).withColumn("sure", pii.checked(F.col("text")))
             .select("doc_id", *map(count, pii.KINDS), F.sha2(pii.as_text(F.col("sure")), 256).alias("base_sha256"),
                     pii.as_text(pii.spans(F.col("text"), F.col("sure"), model)).alias("spans")))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector: rows of other labels that score nearly as high as its best matches.
+
+    Every seventh vector first moves on to the next of the ten labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(table(spark, root, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How far the word use of each source differs from the others of its language, and its most typical terms."""
+    return divergence.source_divergence(table(spark, root, "documents"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is let in, and the listed address that decides it."""
+    return url_filter.judge(table(spark, root, "pages"), spark.createDataFrame(LISTED, "host string, path string, verdict string"))
