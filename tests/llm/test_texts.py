@@ -193,6 +193,8 @@ def test_token_shards(spark):
         want.append((i, start, len(tokens), zlib.crc32(np.array(tokens, "<u4").tobytes())))
         start += len(tokens)
     assert [tuple(r) for r in rows] == want
+    found = token_store.lookup(spark, folder, [3, 9, 4]).collect()
+    assert sorted((r.key, r.ids) for r in found) == sorted((i, own.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in zip(ids, ODD) if i in (3, 9))
     encoder = token_store.PartEncoder(own)
     for text in ["It's. I'M... Word, word WORD!! 'S. 12.5 a_b_", "<|ENDOFTEXT|> a<|endoftext|>. <|endoftext|>,", "É. e\u0301. \n\n.\u0301 ΑΣ. İx.\t\x1c.x"]:
         assert encoder.encode(text) == encoder.packed(own.encode(text, add_special_tokens=False).ids)
@@ -200,6 +202,23 @@ def test_token_shards(spark):
     assert [x.tolist() for x in shard.find(np.array([4, 8, 5]))] == [[1, 3, 0], [2, 1, 0]] and shard.document(1).tolist() == [2, 3]
 
 
+@needs_tokenizers
+def test_any_letter_before_a_sign():
+    own = Tokenizer.from_file(os.path.join(FOLDER, "word_bpe_49k.json"))
+    encoder = token_store.PartEncoder(own)
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha() and not 0x3400 <= ord(c) <= 0xD7FF and ord(c) < 0x20000]
+    texts = [f"{c}! a{c}, " for c in letters]
+    want = [encoder.packed(e.ids) for e in own.encode_batch(texts, add_special_tokens=False)]
+    assert [t for t, w in zip(texts, want) if encoder.encode(t) != w] == []
+
+
+@needs_tokenizers
+def test_other_splitting_rules_get_whole_texts():
+    own = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    text = "It's a  WORD, word."
+    assert token_store.PartEncoder(own).encode(text) == np.array(own.encode(text).ids, "<u2").tobytes()
+
+
 def test_arc_versions_and_revisits(spark, tmp_path):
     # Made-up archives, one of each version.
     fields = {1: "URL IP-address Archive-date Content-type Archive-length",
