@@ -1,9 +1,11 @@
 """Each text operator against a direct computation over small rows, odd ones included."""
 
+import gzip
 import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -96,6 +98,19 @@ def test_language_learns_words_and_grams(spark):
     assert language.fit(docs.limit(0)).predict("the house") == ("und", 0.0)
 
 
+def test_language_counts_long_words_whole(spark):
+    # Made-up passages without spaces: only the ends tell the languages apart.
+    texts = ["ab" * 100 + "xyz" * 50, "ab" * 100 + "uvw" * 50]
+    docs = documents(spark, texts).withColumn("lang", F.col("doc_id").cast("string"))
+    grams = {}
+    for row in language.count_words(docs, "text", "lang").filter("lang = '0'").collect():
+        for i in range(min(64, len(row.word) - 3)):
+            grams[row.word[i:i + 4]] = grams.get(row.word[i:i + 4], 0) + row.n
+    assert grams == {g: sum(texts[0].startswith(g, i) for i in range(350)) for g in {texts[0][i:i + 4] for i in range(347)}}
+    model = language.fit(docs)
+    assert [model.predict(x)[0] for x in ("xyzx", "uvwu")] == ["0", "1"]
+
+
 def test_contamination_matches_windows(spark):
     items = [("i1", sentence(1, 30)), ("i2", "Short item!"), ("i3", None), ("i4", sentence(1, 13)), (None, "...")]
     draw = random.Random(2)
@@ -232,12 +247,27 @@ def test_arc_versions_and_revisits(spark, tmp_path):
             block = b"HTTP/1.0 200 OK\r\nX-Key: %d\r\n\r\n" % key + payload
             more = " 200 - - 0 t" if version == 2 else ""
             data.append(f"http://a.example/a b 192.0.2.1 19990203040506 text/html{more} {len(block)}\n".encode() + block)
-        (tmp_path / f"part-{version}").write_bytes(b"\n".join(data) + b"\n")
+        # The second archive has one gzip member a record.
+        body = b"\n".join(data) + b"\n" if version == 1 else b"".join(gzip.compress(x + b"\n") for x in data)
+        (tmp_path / f"IAH-{version}.arc{'.gz' * (version - 1)}").write_bytes(body)
+    (tmp_path / "cut.arc").write_bytes((tmp_path / "IAH-1.arc").read_bytes()[:130])
+    (tmp_path / "notes").write_bytes(b"not an archive")
+    assert arc.read_arc(spark, str(tmp_path)).filter("problem is not null").count() == 2
     rows = arc.convert(spark, str(tmp_path), scratch_path(spark, "warc"), "X-Key").collect()
     assert {r.key: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in rows} == {
         k: (len(p), hashlib.sha256(p).hexdigest(), *(("revisit", 3) if k == 4 else ("response", None))) for r in pages.values() for k, p in r}
 
 
+def test_many_gzip_members_take_linear_time():
+    member = gzip.compress(os.urandom(2000))
+    times = []
+    for n in (4000, 16000):
+        start = time.perf_counter()
+        assert len(arc.unpacked(member * n)) == 2000 * n
+        times.append(time.perf_counter() - start)
+    assert times[1] < 8 * times[0]
+
+
 @needs_tokenizers
 def test_sampled_pieces_are_lossless_and_repeatable(spark):
     codec = pieces.PieceCodec(spark, os.path.join(FOLDER, "piece_bpe_32k.model"), sharpness=0.5)

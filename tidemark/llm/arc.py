@@ -9,7 +9,9 @@ once; further records with the same payload become revisits of the first.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import io
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -18,18 +20,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECORD = "record_id string, url string, date string, mime string, http binary, payload binary, digest string"
+RECORD = "record_id string, url string, date string, mime string, http binary, payload binary, digest string, problem string"
+SPREAD = 16  # groups among which the records of one payload are dealt out
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def unpacked(content: bytes) -> bytes:
     """The bytes of a file, whether it is gzipped (in one or more members) or not."""
+    if content[:2] != b"\x1f\x8b":
+        return content
     out = []
-    while content[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        out.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join(out) or content
+    with gzip.open(io.BytesIO(content)) as file:
+        try:
+            while part := file.read(1 << 20):
+                out.append(part)
+        except (EOFError, OSError, zlib.error):  # cut off or damaged: what comes before is kept
+            pass
+    return b"".join(out)
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -41,13 +48,15 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def parse_arc(name: str, content: bytes) -> Iterator[tuple]:
-    """The records of an ARC file of version 1 or 2; a record cut off at its end is an error."""
+    """The records of an ARC file of version 1 or 2; an unreadable one is a ValueError."""
     at, fields = 0, []
     while at < len(content):
         if content[at:at + 1] == b"\n":
             at += 1
             continue
-        line_end = content.index(b"\n", at)
+        line_end = content.find(b"\n", at)
+        if line_end < 0 or not at and not content.startswith(b"filedesc://"):
+            raise ValueError(f"{name}: no header line at byte {at}")
         line = content[at:line_end].decode("utf-8", "replace")
         size = int(line.rsplit(" ", 1)[1])
         block = content[line_end + 1:line_end + 1 + size]
@@ -65,7 +74,7 @@ def parse_arc(name: str, content: bytes) -> Iterator[tuple]:
             d = known["Archive-date"].ljust(14, "0")
             record = uuid.UUID(bytes=hashlib.sha256(f"{name}:{at}".encode()).digest()[:16], version=5)
             yield (f"urn:uuid:{record}", known["URL"], f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z",
-                   known["Content-type"], http, payload, hashlib.sha256(payload).hexdigest())
+                   known["Content-type"], http, payload, hashlib.sha256(payload).hexdigest(), None)
         at = line_end + 1 + size
 
 
@@ -81,15 +90,25 @@ def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "content")
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of all ARC files (plain or gzipped) below ``path``."""
+    """Records of all ARC files (plain or gzipped, whatever their names) below ``path``.
+
+    Where a file is cut off or isn't an archive, its records up to there are kept and
+    one more row tells the ``problem``.
+    """
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                if rows := [*parse_arc(name.rsplit("/", 1)[-1], unpacked(content))]:
+                rows = []
+                try:
+                    for row in parse_arc(name.rsplit("/", 1)[-1], unpacked(content)):
+                        rows.append(row)
+                except (ValueError, KeyError, IndexError) as error:
+                    rows.append((None,) * 7 + (str(error),))
+                if rows:
                     yield pd.DataFrame(rows, columns=columns)
 
     columns = [x.split()[0] for x in RECORD.split(", ")]
@@ -102,12 +121,12 @@ def with_revisits(records: DataFrame, rank: Column, least_bytes: int = 100) -> D
     Payloads under ``least_bytes`` are always kept.  Null ranks come last and
     equal ranks are told apart by record id, so exactly one record keeps a payload.
     """
-    place = F.struct(rank.isNull(), rank, F.col("record_id"))
+    place, group = F.struct(rank.isNull(), rank, F.col("record_id")), F.pmod(F.xxhash64("record_id"), F.lit(SPREAD)).alias("group")
     firsts = (records.filter(F.octet_length("payload") >= least_bytes).groupBy("digest")
               .agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-              .select("digest", F.col("first.record_id").alias("first")))
-    return (records.join(firsts, "digest", "left")
-            .withColumn("refers_to", F.when(F.col("first") != F.col("record_id"), F.col("first"))).drop("first"))
+              .select("digest", F.col("first.record_id").alias("first"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("group")))
+    return (records.select("*", group).join(firsts, ["digest", "group"], "left")
+            .withColumn("refers_to", F.when(F.col("first") != F.col("record_id"), F.col("first"))).drop("first", "group"))
 
 
 def write_warc(records: DataFrame, path: str) -> None:
@@ -164,9 +183,10 @@ def convert(spark: SparkSession, archives: str, path: str, key_header: str) -> D
 
     Returns per record: ``key`` (a number in the HTTP header ``key_header``), ``payload_bytes``,
     ``payload_digest``, ``record_type`` and ``refers_to``, the key of the record that a revisit
-    refers to.  Of equal payloads the record with the smallest key keeps it.
+    refers to.  Of equal payloads the record with the smallest key keeps it.  Problems that
+    ``read_arc`` finds don't stop the conversion of the rest.
     """
-    write_warc(with_revisits(read_arc(spark, archives), http_number(key_header)), path)
+    write_warc(with_revisits(read_arc(spark, archives).filter("problem is null"), http_number(key_header)), path)
     found = read_warc(spark, path).withColumn("key", http_number(key_header)).drop("http")
     revisits = found.filter("refers_to is not null").select("key", "record_type", F.col("refers_to").alias("record_id"))
     firsts = found.select("record_id", "payload_bytes", "payload_digest", F.col("key").alias("refers_to"))

@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -25,74 +26,94 @@ from tidemark.llm.common import Memo, Remembering
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 4  # letters of an n-gram
 UNKNOWN = "und"
+PART = 64  # letters at which n-grams begin in one part of a longer word
 
 
 def count_words(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """(lang, word, n): how often each lower-case word occurs in each language."""
+    """(lang, word, whole, n): how often each lower-case word occurs in each language.
+
+    Words of more than ``PART`` letters (passages in scripts without spaces) come in
+    parts that overlap, so that each of their n-grams begins in exactly one part.
+    """
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, texts in batch.groupby("lang")["text"]:
                 tokens = Counter()
                 for t in texts:
                     tokens.update(t.split())
-                words = Counter()
+                words, parts = Counter(), Counter()
                 for token, n in tokens.items():
                     for word in WORD.findall(token.lower()):
-                        words[word[:64]] += n
-                if words:
-                    yield pd.DataFrame({"lang": name, "word": list(words), "n": list(words.values())})
+                        if len(word) <= PART:
+                            words[word] += n
+                        else:
+                            for at in range(0, len(word), PART):
+                                parts[word[at:at + PART + LONGEST - 1]] += n
+                for found, whole in ((words, True), (parts, False)):
+                    if found:
+                        yield pd.DataFrame({"lang": name, "word": list(found), "whole": whole, "n": list(found.values())})
 
     rows = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
-    return (rows.mapInPandas(counts, "lang string, word string, n bigint")
-            .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    return (rows.mapInPandas(counts, "lang string, word string, whole boolean, n bigint")
+            .groupBy("lang", "word", "whole").agg(F.sum("n").alias("n")))
 
 
 class LanguageModel(Remembering):
-    """Log frequencies per language of frequent words and n-grams."""
+    """Log frequencies of frequent words and n-grams, where a language has them.
+
+    They are kept as what they add to ``floor``, the value of an unknown one: that part
+    is the same for all languages, so it never decides.
+    """
 
     def __init__(self, languages: list[str], entries: list[tuple[str, str, float]], floor: float):
         self.languages = languages
         at = {name: i for i, name in enumerate(languages)}
-        self.known: dict[str, list[float]] = {}
+        self.known: dict[str, dict[int, float]] = {}
         for name, piece, share in entries:
-            self.known.setdefault(piece, [floor] * len(languages))[at[name]] = math.log(share)
+            self.known.setdefault(piece, {})[at[name]] = math.log(share) - floor
 
-    def word_scores(self, word: str) -> list[float]:
-        """Log score of a word in each language; a word without any known letter says nothing."""
+    def word_scores(self, word: str) -> dict[int, float]:
+        """What a word adds to each language; nothing without any known letter."""
         if (found := self.known.get(f"<{word}>")) is not None:
             return found
         for size in range(min(LONGEST, len(word)), 0, -1):
             grams = [g for i in range(len(word) - size + 1) if (g := self.known.get(word[i:i + size])) is not None]
             if grams:
-                return [sum(x) / len(grams) for x in zip(*grams)]
-        return [0.0] * len(self.languages)
+                total: dict[int, float] = {}
+                for i, x in chain.from_iterable(map(dict.items, grams)):
+                    total[i] = total.get(i, 0.0) + x
+                return {i: x / len(grams) for i, x in total.items()}
+        return {}
 
-    def token_scores(self, token: str) -> tuple[float, ...] | None:
+    def token_scores(self, token: str) -> tuple[tuple[int, float], ...] | None:
         words = WORD.findall(token.lower())
-        return tuple(map(sum, zip(*map(self.word_scores, words)))) if words else None
+        return tuple(chain.from_iterable(self.word_scores(w).items() for w in words)) if words else None
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood per root of the word count."""
         if self.memo is None:
             self.memo = Memo(self.token_scores, 700_000)
-        found = [(s, n) for t, n in Counter((text or "").split()).items() if (s := self.memo[t]) is not None]
-        if not found or not self.languages:
+        memo, totals, words = self.memo, [0.0] * len(self.languages), 0
+        for token, n in Counter((text or "").split()).items():
+            if (found := memo[token]) is not None:
+                words += n
+                for i, x in found:
+                    totals[i] += n * x
+        if not words or not self.languages:
             return UNKNOWN, 0.0
-        scale = math.sqrt(sum(n for _, n in found))
-        totals = [math.fsum(s[i] * n for s, n in found) / scale for i in range(len(self.languages))]
-        best = max(range(len(totals)), key=totals.__getitem__)
-        return self.languages[best], 1 / sum(math.exp(x - totals[best]) for x in totals)
+        most, scale = max(totals), math.sqrt(words)
+        return self.languages[totals.index(most)], 1 / sum(math.exp((x - most) / scale) for x in totals)
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", *, least: float = 2e-5) -> LanguageModel:
     """Model of all rows with a text and a language; without any, every text is ``und``."""
     words = count_words(docs, text, lang)
     sizes = F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST), F.length("word")))).alias("size")
-    grams = (words.select("lang", "word", "n", sizes)
+    grams = (words.select("lang", "word", "n", sizes).filter(F.col("size") <= F.length("word"))
              .select("lang", "size", "n", F.explode(F.expr(
-                 "transform(sequence(1, length(word) - size + 1), i -> substring(word, i, size))")).alias("piece"))
+                 f"transform(sequence(1, least({PART}, length(word) - size + 1)), i -> substring(word, i, size))")).alias("piece"))
              .groupBy("lang", "size", "piece").agg(F.sum("n").alias("n")))
-    whole = words.select("lang", F.lit(0).alias("size"), F.concat(F.lit("<"), "word", F.lit(">")).alias("piece"), "n")
+    whole = words.filter("whole").select("lang", F.lit(0).alias("size"), F.concat(F.lit("<"), "word", F.lit(">")).alias("piece"), "n")
     pieces = whole.unionByName(grams)
     totals = pieces.groupBy("lang", "size").agg(F.sum("n").alias("total"))
     kept = (pieces.join(F.broadcast(totals), ["lang", "size"]).filter(F.col("n") >= least * F.col("total"))
