@@ -9,55 +9,75 @@ both overlap, all terms have the same difference, which is multiplied by their n
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import cut
 
 # Lower-cases A-Z and turns every other ASCII character into a space.
 LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
-PARTS = 1_000_000_000  # shares are whole numbers of this many parts
+STEPS = (100_000, 10_000)  # shares are whole numbers of a billion parts: the product of these
+COUNTS = ["lang", "source", "term", "n", "docs"]
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
+def count_terms(docs: DataFrame, block_words: int = 3_000_000) -> DataFrame:
     """(lang, source, term, n, docs): occurrences and documents of each term, and a row with an empty term for each group."""
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, held = defaultdict(lambda: (Counter(), Counter())), 0
-
-        def rows() -> pd.DataFrame:
-            parts = [pd.DataFrame({"lang": lang, "source": source, "term": ["", *(t.decode("utf-8", "replace") for t in n)],
-                                   "n": [0, *n.values()], "docs": [0, *map(docs.__getitem__, n)]}) for (lang, source), (n, docs) in found.items()]
-            found.clear()
-            return pd.concat(parts)
-
+    def counted(groups: dict, owners: list[int], words: list[np.ndarray], vocabulary: dict) -> pa.RecordBatch:
+        owner, word = np.array(owners), np.concatenate(words)
+        doc = np.repeat(np.arange(len(words)), [*map(len, words)])
+        keys, n = np.unique(owner[doc] << 32 | word, return_counts=True)
+        once = np.unique(doc << 32 | word)
+        _, in_docs = np.unique(owner[once >> 32] << 32 | once & 0xFFFFFFFF, return_counts=True)
+        own = np.append(keys >> 32, np.arange(len(groups)))
+        term = np.append(keys & 0xFFFFFFFF, np.full(len(groups), len(vocabulary)))
+        empty = np.zeros(len(groups), np.int64)
+        lang, source = (pa.array(x, pa.string()).take(pa.array(own)) for x in zip(*groups))
+        terms = pa.array([*vocabulary, b""], pa.binary()).cast(pa.string()).take(pa.array(term))
+        return pa.RecordBatch.from_arrays([lang, source, terms, pa.array(np.append(n, empty)), pa.array(np.append(in_docs, empty))], COUNTS)
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = lambda: defaultdict(count().__next__)
+        groups, owners, words, vocabulary, held = numbers(), [], [], numbers(), 0
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                words = text.encode("utf-8", "surrogatepass").translate(LETTERS).split()
-                n, docs = found[lang, source]
-                held -= len(n)
-                n.update(words)
-                docs.update(set(words))
-                held += len(n)
-                if held > 500_000:
-                    yield rows()
-                    held = 0
-        if found:
-            yield rows()
-
-    return (docs.mapInPandas(counts, "lang string, source string, term string, n bigint, docs bigint")
+            for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
+                found = text.translate(LETTERS).split()
+                owners.append(groups[lang, source])
+                words.append(np.fromiter(map(vocabulary.__getitem__, found), np.int64, len(found)))
+                held += len(found)
+                if held > block_words:
+                    yield counted(groups, owners, words, vocabulary)
+                    groups, owners, words, vocabulary, held = numbers(), [], [], numbers(), 0
+        if owners:
+            yield counted(groups, owners, words, vocabulary)
+
+    return (docs.select("lang", "source", F.col("text").cast("binary").alias("text"))
+            .mapInArrow(counts, "lang string, source string, term string, n bigint, docs bigint")
             .repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
 
 
+def share(n, total):
+    """1 + a billion * (n + 1) // total, in two steps so that products fit 64 bits; for arrays of numbers."""
+    first = (n + 1) * STEPS[0]
+    return 1 + first // total * STEPS[1] + first % total * STEPS[1] // total
+
+
+def share_sql(n: str, total: str) -> Column:
+    """The same for columns."""
+    first = f"({n} + 1) * {STEPS[0]}L"
+    return F.expr(f"1 + ({first}) div {total} * {STEPS[1]} + ({first}) % {total} * {STEPS[1]} div {total}")
+
+
 def runs(column: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray]:
     """Ends of the runs of equal counts, and the share of a term in each."""
     ends = np.append(np.flatnonzero(np.diff(column)) + 1, len(column))
-    shares = 1 + PARTS * (column[ends - 1].astype(object) + 1) // total  # Python's whole numbers: products may pass 64 bits
-    return ends, shares.astype(np.int64)
+    return ends, share(column[ends - 1], total)
 
 
 def difference(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> int:
@@ -71,10 +91,10 @@ def compared(block: pd.DataFrame) -> pd.DataFrame:
     """(lang, source, item, value) for pairs of sources, over the terms of one block."""
     heads = block[block["term"] == ""].sort_values("source")
     own = block[block["term"] != ""]
-    terms, at = np.unique(own["term"].to_numpy(), return_inverse=True)
+    at, terms = pd.factorize(own["term"])
     names = heads["source"].to_numpy()
     counts = np.zeros((len(names), len(terms)), np.int64)
-    counts[np.searchsorted(names, own["source"].to_numpy()), at] = own["n"]
+    counts[pd.Index(names).get_indexer(own["source"]), at] = own["n"]
     columns: list = [(np.empty(0, np.int64),) * 2] * len(names)
     if len(terms):
         # Sorted first by the column with the fewest different counts, which keeps the runs long.
@@ -88,7 +108,7 @@ def compared(block: pd.DataFrame) -> pd.DataFrame:
 
 
 def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source", *, least_docs: int = 3,
-                      top_terms: int = 200, block_cells: int = 1_000_000) -> DataFrame:
+                      top_terms: int = 200, block_cells: int = 200_000) -> DataFrame:
     """(lang, source, part, item, value, rank): what sets each source of a language apart.
 
     Part ``pair`` ranks the other sources by their difference from this one; part
@@ -119,8 +139,7 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     pairs = (placed.groupBy("lang", "block", "slice").applyInPandas(compared, "lang string, source string, item string, value bigint")
              .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")).withColumn("part", F.lit("pair")))
 
-    share = lambda n, total: F.expr(f"1 + (cast({PARTS} as decimal(10,0)) * ({n} + 1)) div {total}")
-    terms = (rows.filter("n > 0").withColumns({"p": share("n", "total"), "q": share("in_lang", "lang_total")}).filter("p > q")
+    terms = (rows.filter("n > 0").withColumns({"p": share_sql("n", "total"), "q": share_sql("in_lang", "lang_total")}).filter("p > q")
              .select("lang", "source", F.col("term").alias("item"), F.expr("(p - q) * (p - q) div q").alias("value"), F.lit("term").alias("part")))
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = lambda items: items.withColumn("rank", F.row_number().over(best))
