@@ -53,6 +53,12 @@ def cleaned_articles(raw: DataFrame) -> DataFrame:
     })
 
 
+def mentions(raw: DataFrame) -> DataFrame:
+    """One row per valid article and symbol that it mentions, known or not: the fact's columns but the date key."""
+    rows = cleaned_articles(raw).where("valid").select("*", F.posexplode("symbols").alias("ticker_pos", "symbol"))
+    return rows.select(*(c for c in PROMOTED_COLUMNS if c != "date_id"))
+
+
 def unpromoted(raw: DataFrame, fact: DataFrame | None) -> DataFrame:
     """Raw articles whose id is not yet in the fact."""
     if fact is None:

@@ -7,7 +7,7 @@ dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,14 +18,18 @@ BAR_FIELDS = ["open", "high", "low", "close", "volume"]
 REQUIRED = ["ticker", "trade_date"] + BAR_FIELDS
 
 
-def complete_bars(raw: DataFrame) -> DataFrame:
-    """Rows carrying every one of ticker, date, prices and volume."""
+def is_complete() -> Column:
+    """Whether a bar has every one of ticker, date, prices and volume."""
     cond = F.lit(True)
     for name in REQUIRED:
         cond = cond & F.col(name).isNotNull()
     for name in BAR_FIELDS:
         cond = cond & ~F.isnan(F.col(name))
-    return raw.where(cond)
+    return cond
+
+
+def complete_bars(raw: DataFrame) -> DataFrame:
+    return raw.where(is_complete())
 
 
 def typed_bars(bars: DataFrame) -> DataFrame:
@@ -119,10 +123,10 @@ DIM_TICKER_COLUMNS = ["ticker_id", "symbol", "company", "sector", "industry",
                       "exchange", "currency", "is_active", "delisted_at"]
 
 
-def refresh_dim_ticker(raw: DataFrame, profiles: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """The ticker dimension after adding unseen priced symbols.
+def new_tickers(raw: DataFrame, profiles: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Dimension rows of priced symbols that ``existing`` lacks.
 
-    Existing rows are never updated.  New ids continue above the stored
+    New ids continue above the stored
     maximum in symbol order; the numbering runs over the distinct symbol
     list, which is bounded by the listed universe, not by bar volume.
     """
@@ -132,7 +136,12 @@ def refresh_dim_ticker(raw: DataFrame, profiles: DataFrame, existing: DataFrame
         symbols = symbols.join(existing.select("symbol"), "symbol", "left_anti")
         start = existing.agg(F.max("ticker_id")).first()[0] or 0
     new = ordinal(ticker_rows(symbols, profiles), "symbol", "ticker_id", start)
-    new = new.withColumn("ticker_id", F.col("ticker_id").cast("int")).select(*DIM_TICKER_COLUMNS)
+    return new.withColumn("ticker_id", F.col("ticker_id").cast("int")).select(*DIM_TICKER_COLUMNS)
+
+
+def refresh_dim_ticker(raw: DataFrame, profiles: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The ticker dimension after adding unseen priced symbols; existing rows are never updated."""
+    new = new_tickers(raw, profiles, existing)
     return new if existing is None else existing.select(*DIM_TICKER_COLUMNS).unionByName(new)
 
 
@@ -160,12 +169,17 @@ def calendar_rows(dates: DataFrame) -> DataFrame:
     )
 
 
-def refresh_dim_date(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """The calendar dimension after adding unseen price dates."""
+def new_dates(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """Calendar rows of price dates that ``existing`` lacks."""
     dates = complete_bars(raw).select("trade_date").distinct()
     if existing is not None:
         dates = dates.join(existing.select("trade_date"), "trade_date", "left_anti")
-    new = calendar_rows(dates)
+    return calendar_rows(dates)
+
+
+def refresh_dim_date(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The calendar dimension after adding unseen price dates."""
+    new = new_dates(raw, existing)
     return new if existing is None else existing.select(*DIM_DATE_COLUMNS).unionByName(new)
 
 

@@ -11,6 +11,7 @@ from tidemark.operators import forecasts, indicators
 from tidemark.plans.layers import Layers, date_range, upper_symbols
 from tidemark.plans.sentiment import latest_sentiment
 from tidemark.sources.landed import Landed
+from tidemark.sources.runs import RunStore
 
 TICKER_COLUMNS = ["ticker_id", "symbol", "company", "sector", "industry", "exchange", "currency", "is_active"]
 
@@ -47,13 +48,14 @@ def list_tickers(spark: SparkSession, root: str, sector=None, exchange=None, is_
     return page.select(*TICKER_COLUMNS).crossJoin(F.broadcast(total))
 
 
-def list_prices(spark: SparkSession, root: str, symbols=None, start="1900-01-01", end=None) -> DataFrame:
+def list_prices(spark: SparkSession, root: str, symbols=None, start="1900-01-01", end=None,
+                store: str | None = None) -> DataFrame:
     """Daily bars between two dates in symbol and date order (``start`` is
-    required)."""
+    required).  With the folder of a run store they come from its stored fact."""
     if start is None:
         raise ValueError("a start date is required")
-    rows = Layers(spark, root).bars
     syms = upper_symbols(symbols)
+    rows = RunStore(spark, store).of_symbols("fact_daily_prices", syms) if store else Layers(spark, root).bars
     if syms is not None:
         rows = rows.where(F.col("symbol").isin(syms))
     rows = rows.where(date_range("trade_date", start, end))
@@ -61,10 +63,12 @@ def list_prices(spark: SparkSession, root: str, symbols=None, start="1900-01-01"
         "symbol", "trade_date", "open", "high", "low", "close", "adj_close", "volume", "vwap")
 
 
-def list_technicals(spark: SparkSession, root: str, symbols=None, start=None, end=None) -> DataFrame:
-    """Stored technical indicators except band position, by symbol and date."""
-    rows = Layers(spark, root).technical
+def list_technicals(spark: SparkSession, root: str, symbols=None, start=None, end=None,
+                    store: str | None = None) -> DataFrame:
+    """Technical indicators except band position, by symbol and date.  With the
+    folder of a run store they come from its stored table."""
     syms = upper_symbols(symbols)
+    rows = RunStore(spark, store).of_symbols("feat_technical", syms) if store else Layers(spark, root).technical
     if syms is not None:
         rows = rows.where(F.col("symbol").isin(syms))
     rows = rows.where(date_range("trade_date", start, end))
