@@ -108,13 +108,12 @@ class LanguageModel(Remembering):
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", *, least: float = 2e-5) -> LanguageModel:
     """Model of all rows with a text and a language; without any, every text is ``und``."""
     words = count_words(docs, text, lang)
-    sizes = F.explode(F.sequence(F.lit(1), F.least(F.lit(LONGEST), F.length("word")))).alias("size")
-    grams = (words.select("lang", "word", "n", sizes).filter(F.col("size") <= F.length("word"))
-             .select("lang", "size", "n", F.explode(F.expr(
-                 f"transform(sequence(1, least({PART}, length(word) - size + 1)), i -> substring(word, i, size))")).alias("piece"))
-             .groupBy("lang", "size", "piece").agg(F.sum("n").alias("n")))
-    whole = words.filter("whole").select("lang", F.lit(0).alias("size"), F.concat(F.lit("<"), "word", F.lit(">")).alias("piece"), "n")
-    pieces = whole.unionByName(grams)
+    # Size 0 stands for the word itself.
+    sizes = F.explode(F.sequence(F.when(F.col("whole"), 0).otherwise(1), F.least(F.lit(LONGEST), F.length("word")))).alias("size")
+    found = F.when(F.col("size") == 0, F.array(F.concat(F.lit("<"), "word", F.lit(">")))).otherwise(F.expr(
+        f"transform(sequence(1, least({PART}, length(word) - size + 1)), i -> substring(word, i, size))"))
+    pieces = (words.select("lang", "word", "n", sizes).select("lang", "size", "n", F.explode(found).alias("piece"))
+              .groupBy("lang", "size", "piece").agg(F.sum("n").alias("n")))
     totals = pieces.groupBy("lang", "size").agg(F.sum("n").alias("total"))
     kept = (pieces.join(F.broadcast(totals), ["lang", "size"]).filter(F.col("n") >= least * F.col("total"))
             .select("lang", "piece", (F.col("n") / F.col("total")).alias("share")).toPandas())
