@@ -61,7 +61,10 @@ class PartEncoder(Remembering):
 
     def part(self, part: str) -> bytes:
         word = part.rstrip(ENDINGS)
-        if word != part and self.tokenizer.normalizer.normalize_str(word)[-1:].isalpha():
+        last = word[-1:]
+        if word != part and not last.isascii():
+            last = self.tokenizer.normalizer.normalize_str(word)[-1:]
+        if word != part and last.isalpha():
             return self.memo[word] + self.memo[part[len(word):]]
         if part.isascii() and part.isalpha() and part != (lower := part.lower()):
             return self.memo[lower]
