@@ -118,6 +118,16 @@ def funnel(raw: DataFrame, dim_ticker: DataFrame, dim_date: DataFrame,
     ])).alias("r")).select("r.*")
 
 
+def day_counts(raw: DataFrame, dim_ticker: DataFrame, dim_date: DataFrame,
+               existing: DataFrame | None = None) -> DataFrame:
+    """The article counters of one promotion run, per publish day."""
+    arts, _ = _classified(raw, dim_ticker, dim_date, existing)
+    return arts.groupBy(F.to_date("published_at").alias("publish_day")).agg(
+        F.count(F.lit(1)).alias("input_articles"),
+        F.count_if(F.col("article_status") == "validation_failed").alias("validation_failed"),
+        F.count_if(F.col("article_status") == "missing_date").alias("missing_date"))
+
+
 def session_tags(raw: DataFrame) -> DataFrame:
     """Each article's trading session by publish time of day."""
     return raw.select("article_id", "published_at",

@@ -1,56 +1,67 @@
-"""Warehouse constraint checks reported as violation counts per rule."""
+"""Warehouse constraint checks reported as violation counts per rule.
+
+All row rules of a table are counted in one aggregate, so a table is scanned once for
+them.  Each key rule takes one exchange of per-key counts.
+"""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _row(table: str, rule: str, counts: DataFrame, col: str = "v") -> DataFrame:
-    return counts.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                         F.coalesce(F.col(col), F.lit(0)).cast("bigint").alias("violations"))
+def not_null(*cols: str) -> dict[str, Column]:
+    return {f"not_null:{c}": F.col(c).isNull() for c in cols}
 
 
-def not_null(df: DataFrame, table: str, cols: list[str]) -> list[DataFrame]:
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    return [_row(table, f"not_null:{c}", agg, c) for c in cols]
+def max_length(**limits: int) -> dict[str, Column]:
+    return {f"max_length:{c}": F.length(c) > n for c, n in limits.items()}
 
 
-def max_length(df: DataFrame, table: str, limits: dict[str, int]) -> list[DataFrame]:
-    agg = df.agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in limits.items()])
-    return [_row(table, f"max_length:{c}", agg, c) for c in limits]
+def prob_sum(tol: float = 0.0001) -> dict[str, Column]:
+    return {"prob_sum": F.abs(F.col("prob_up") + F.col("prob_flat") + F.col("prob_down") - 1) >= tol}
 
 
-def unique(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
-    """Rows beyond the first per key value; keys with a NULL part pass."""
-    keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-    per_key = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("k"))
-    return _row(table, "unique:" + ",".join(cols), per_key.agg(F.sum(F.col("k") - 1).alias("v")))
+def row_rules(df: DataFrame, table: str, broken: dict[str, Column]) -> DataFrame:
+    """Rows for which each condition holds; a NULL condition is no violation."""
+    counts = df.agg(*(F.count_if(condition).alias(f"r{i}") for i, condition in enumerate(broken.values())))
+    rows = F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(f"r{i}").alias("violations")) for i, rule in enumerate(broken)))
+    return counts.select(F.lit(table).alias("table_name"), F.inline(rows))
+
+
+def _total(counts: DataFrame, table: str, rule: str, violations: Column) -> DataFrame:
+    return counts.agg(F.coalesce(F.sum(violations), F.lit(0)).alias("violations")).select(
+        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
 
-def foreign_key(df: DataFrame, table: str, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Rows whose non-NULL key has no parent row."""
-    keys = parent.select(F.col(parent_col).alias(col)).distinct()
-    dangling = df.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-    return _row(table, f"foreign_key:{col}", dangling.agg(F.count(F.lit(1)).alias("v")))
+def _per_key(df: DataFrame, cols: list[str]) -> DataFrame:
+    """How often each key occurs; keys with a NULL part pass every key rule."""
+    return df.dropna(subset=cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+
+
+def unique(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
+    """Rows beyond the first per key value."""
+    return _total(_per_key(df, cols), table, "unique:" + ",".join(cols), F.col("n") - 1)
 
 
-def prob_sum(df: DataFrame, table: str, tol: float = 0.0001) -> DataFrame:
-    s = F.col("prob_up") + F.col("prob_flat") + F.col("prob_down")
-    return _row(table, "prob_sum", df.agg(F.count_if(F.abs(s - 1) >= tol).alias("v")))
+def foreign_key(df: DataFrame, table: str, col: str, parent: DataFrame) -> DataFrame:
+    """Rows whose key has no row in ``parent``, where it has the same name.  Rows are counted
+    per key before the join, so a frequent key costs no more than a rare one."""
+    return _total(_per_key(df, [col]).join(parent, col, "left_anti"), table, f"foreign_key:{col}", F.col("n"))
 
 
 def constraint_report(raw_bars: DataFrame, raw_articles: DataFrame, directions: DataFrame,
                       returns: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per (table, rule) checked, zero counts included."""
-    parts = (not_null(raw_bars, "raw_bars", ["ticker", "trade_date", "open", "high", "low", "close", "volume"])
-             + not_null(raw_articles, "raw_articles", ["headline", "source"])
-             + max_length(raw_articles, "raw_articles", {"lang": 8, "headline": 2000})
-             + [unique(raw_bars, "raw_bars", ["ticker", "trade_date"]),
-                unique(raw_articles, "raw_articles", ["article_id"]),
-                foreign_key(directions, "direction_forecasts", "model_id", registry, "model_id"),
-                foreign_key(returns, "return_forecasts", "model_id", registry, "model_id"),
-                prob_sum(directions, "direction_forecasts")])
+    parts = [
+        row_rules(raw_bars, "raw_bars", not_null("ticker", "trade_date", "open", "high", "low", "close", "volume")),
+        row_rules(raw_articles, "raw_articles", not_null("headline", "source") | max_length(lang=8, headline=2000)),
+        row_rules(directions, "direction_forecasts", prob_sum()),
+        unique(raw_bars, "raw_bars", ["ticker", "trade_date"]),
+        unique(raw_articles, "raw_articles", ["article_id"]),
+        foreign_key(directions, "direction_forecasts", "model_id", registry),
+        foreign_key(returns, "return_forecasts", "model_id", registry),
+    ]
     return reduce(DataFrame.unionByName, parts)

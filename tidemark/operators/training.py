@@ -1,10 +1,9 @@
 """Training matrices, the time splits and the standard scaler.
 
 Targets are ``lead`` windows on the per-symbol window, computed for every
-horizon in one pass and exploded into one row per (horizon, bar).  The
-pooled split needs each row's position in (symbol, date) order per horizon;
-it comes from per-symbol row numbers plus a running sum over the small
-per-symbol count table, never from a global window over the facts.
+horizon in one pass.  The pooled split compares each row's key with the last
+key that trains, which counts per symbol lead to; no window numbers the rows.
+Only then does each bar become one row per horizon.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.windows import by_symbol
+from tidemark.functions.windows import by_symbol, running
 from tidemark.operators.dynamics import DYNAMICS_FEATURES
 from tidemark.operators.indicators import TECHNICAL_FEATURES
 
@@ -35,56 +34,49 @@ def pooled_matrix(features: DataFrame, horizons=HORIZONS, train_share: float = 0
     """The pooled matrix: 41 features as an array, next-period targets per
     horizon (the one-day return ``h`` rows ahead, as the pooled script
     defines it), incomplete rows dropped, and the coded split: the first
-    ``floor(share * n)`` rows of each horizon in (symbol, date) order train."""
+    ``floor(share * n)`` rows of each horizon in (symbol, date) order train.
+    With ``order="date"`` whole days train, from the first on, as long as they
+    hold no more than that many rows."""
     w = by_symbol()
-    lead_cols = {}
-    for h in horizons:
-        lead_cols[f"_r{h}"] = F.lead("return_1d", h).over(w)
-        lead_cols[f"_p{h}"] = F.lead(F.col("close").cast("double"), h).over(w)
-    leads = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_r{h}").alias("return_next"),
-                               F.col(f"_p{h}").alias("price_next")) for h in horizons])
-    base = features.withColumns(lead_cols).select(
+    leads = F.array(*[F.struct(F.lit(h).alias("horizon"), F.lead("return_1d", h).over(w).alias("return_next"),
+                               F.lead(F.col("close").cast("double"), h).over(w).alias("price_next")) for h in horizons])
+    bars = features.withColumn("_t", leads).select(
         "symbol", "trade_date", F.col("close").cast("double").alias("close"),
-        F.array(*[F.col(c).cast("double") for c in PRICE_FEATURES]).alias("features"), leads.alias("_t"))
-    rows = base.select("symbol", "trade_date", "close", "features", F.explode("_t").alias("t")).select(
-        F.col("t.horizon").alias("horizon"), "symbol", "trade_date", "close", "features",
-        F.col("t.return_next").alias("return_next"), F.col("t.price_next").alias("price_next"))
-    rows = rows.where(_complete(F.col("features")) & _finite(F.col("return_next")) & _finite(F.col("price_next")))
-    rows = rows.withColumn("target", (F.col("return_next") > 0).cast("int"))
-    # The split reads the rows twice (counts per symbol, then positions);
-    # cut the lineage once so the feature plan is not computed twice.
-    rows = rows.checkpoint()
-    if order == "date":
-        return with_time_split(rows, train_share)
-    return with_pooled_split(rows, train_share)
-
-
-def with_time_split(rows: DataFrame, train_share: float) -> DataFrame:
-    """A true time split: per horizon, rows on dates before the date holding
-    the ``floor(share * n)``-th row train.  Counts per date (bounded by the
-    calendar) are summed in date order; no global window over rows."""
-    per_day = rows.groupBy("horizon", "trade_date").agg(F.count(F.lit(1)).alias("_n"))
-    run = Window.partitionBy("horizon").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy("horizon")
-    cut = per_day.select("horizon", "trade_date", F.sum("_n").over(run).alias("_upto"),
-                         F.floor(F.sum("_n").over(tot) * F.lit(train_share)).alias("_cut"))
-    out = rows.join(F.broadcast(cut), ["horizon", "trade_date"])
-    return out.withColumn("is_train", F.col("_upto") <= F.col("_cut")).select(
-        "horizon", "symbol", "trade_date", "close", "features", "return_next", "price_next", "target", "is_train")
-
-
-def with_pooled_split(rows: DataFrame, train_share: float) -> DataFrame:
-    per_symbol = rows.groupBy("horizon", "symbol").agg(F.count(F.lit(1)).alias("_n"))
-    run = Window.partitionBy("horizon").orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1)
-    tot = Window.partitionBy("horizon")
-    offsets = per_symbol.select(
-        "horizon", "symbol",
-        F.coalesce(F.sum("_n").over(run), F.lit(0)).alias("_before"),
-        F.floor(F.sum("_n").over(tot) * F.lit(train_share)).alias("_cut"))
-    pos = F.row_number().over(Window.partitionBy("horizon", "symbol").orderBy("trade_date"))
-    out = rows.withColumn("_pos", pos).join(offsets, ["horizon", "symbol"])
-    return out.withColumn("is_train", (F.col("_before") + F.col("_pos")) <= F.col("_cut")).select(
-        "horizon", "symbol", "trade_date", "close", "features", "return_next", "price_next", "target", "is_train")
+        F.array(*[F.col(c).cast("double") for c in PRICE_FEATURES]).alias("features"),
+        F.filter("_t", lambda t: _finite(t["return_next"]) & _finite(t["price_next"])).alias("_t"))
+    # The split and the matrix both read the bars; cut the lineage once, while
+    # each has a single row, so the feature plan is not computed twice.
+    bars = bars.where(_complete(F.col("features")) & (F.size("_t") > 0)).checkpoint()
+    keys = bars.select("symbol", "trade_date", F.explode("_t.horizon").alias("horizon"))
+    last = last_train_day(keys, train_share) if order == "date" else last_train_row(keys, train_share)
+    rows = bars.select("symbol", "trade_date", "close", "features", F.inline("_t")).join(F.broadcast(last), "horizon", "left")
+    key = [c.removeprefix("last_") for c in last.columns if c != "horizon"]
+    trains = F.struct(*key) <= F.struct(*[F.col(f"last_{c}").alias(c) for c in key])
+    return rows.select("horizon", "symbol", "trade_date", "close", "features", "return_next", "price_next",
+                       (F.col("return_next") > 0).cast("int").alias("target"),
+                       (F.col("last_trade_date").isNotNull() & trains).alias("is_train"))
+
+
+def last_train_day(keys: DataFrame, train_share: float) -> DataFrame:
+    """Per horizon, the last day on which rows train.  Only counts per day are put in order."""
+    per_day = keys.groupBy("horizon", "trade_date").agg(F.count(F.lit(1)).alias("n"))
+    every = Window.partitionBy("horizon")
+    run = per_day.select("horizon", "trade_date", F.sum("n").over(every.orderBy("trade_date")).alias("upto"),
+                         F.floor(F.sum("n").over(every) * F.lit(train_share)).alias("cut"))
+    return run.where("upto <= cut").groupBy("horizon").agg(F.max("trade_date").alias("last_trade_date"))
+
+
+def last_train_row(keys: DataFrame, train_share: float) -> DataFrame:
+    """Per horizon, the key of the last row in (symbol, date) order that trains.
+
+    Counts per symbol tell which symbol holds it; then only that symbol's dates are numbered."""
+    per_symbol = keys.groupBy("horizon", "symbol").agg(F.count(F.lit(1)).alias("n"))
+    every = Window.partitionBy("horizon")
+    run = per_symbol.select("horizon", "symbol", "n", F.sum("n").over(every.orderBy("symbol")).alias("upto"),
+                            F.floor(F.sum("n").over(every) * F.lit(train_share)).alias("cut"))
+    holder = run.where("upto >= cut and upto - n < cut").select("horizon", "symbol", (F.col("cut") - F.col("upto") + F.col("n")).alias("place"))
+    dates = keys.join(F.broadcast(holder), ["horizon", "symbol"]).withColumn("pos", F.row_number().over(every.orderBy("trade_date")))
+    return dates.where("pos = place").select("horizon", F.col("symbol").alias("last_symbol"), F.col("trade_date").alias("last_trade_date"))
 
 
 def per_ticker_matrix(features: DataFrame, dim_date: DataFrame, daily_sentiment: DataFrame,
@@ -103,26 +95,23 @@ def per_ticker_matrix(features: DataFrame, dim_date: DataFrame, daily_sentiment:
                                F.col("sentiment_score").cast("double").alias("_ss"),
                                F.col("relevance").cast("double").alias("_rel"))
     f = f.join(s, ["symbol", "trade_date"], "left")
-    w = by_symbol()
-    c = F.col("close").cast("double")
-    f = f.withColumns({f"_c{h}": F.lead(c, h).over(w) for h in horizons})
-    leads = F.array(*[F.struct(F.lit(h).alias("horizon"),
-                               (F.try_divide(F.col(f"_c{h}"), c) - 1).alias("target_reg"))
-                      for h in horizons])
+    # Rows are counted and numbered on the window that finds the targets, before
+    # they are repeated for each horizon: no further sort of the feature arrays.
+    w, c = by_symbol(), F.col("close").cast("double")
     feats = F.array(*[F.col(x).cast("double") for x in PRICE_FEATURES],
                     F.coalesce("_ss", F.lit(0.0)), F.coalesce("_rel", F.lit(0.0)))
-    rows = f.select("symbol", "trade_date", feats.alias("features"), F.explode(leads).alias("t")).select(
-        F.col("t.horizon").alias("horizon"), "symbol", "trade_date", "features",
-        F.col("t.target_reg").alias("target_reg"))
-    rows = rows.where(_complete(F.col("features")) & _finite(F.col("target_reg")))
-    rows = rows.withColumn("target_cls", F.when(F.col("target_reg") > FLAT_BAND, 1)
-                           .when(F.col("target_reg") < -FLAT_BAND, -1).otherwise(0))
-    g = Window.partitionBy("horizon", "symbol")
-    rows = rows.withColumns({"_n": F.count(F.lit(1)).over(g),
-                             "_pos": F.row_number().over(g.orderBy("trade_date"))})
-    rows = rows.where(F.col("_n") >= min_rows)
-    return rows.withColumn("is_train", F.col("_pos") <= F.floor(F.col("_n") * F.lit(split_ratio))).select(
-        "horizon", "symbol", "trade_date", "features", "target_reg", "target_cls", "is_train")
+    f = f.select("symbol", "trade_date", feats.alias("features"),
+                 *[(F.try_divide(F.lead(c, h).over(w), c) - 1).alias(f"_t{h}") for h in horizons])
+    f = f.withColumns({f"_ok{h}": F.when(_complete(F.col("features")) & _finite(F.col(f"_t{h}")), 1) for h in horizons})
+    per = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_t{h}").alias("target_reg"), F.col(f"_ok{h}").alias("ok"),
+                             F.count(f"_ok{h}").over(running(w)).alias("pos"),
+                             F.count(f"_ok{h}").over(Window.partitionBy("symbol")).alias("n")) for h in horizons])
+    rows = f.select("symbol", "trade_date", "features", per.alias("_per")).select(
+        "symbol", "trade_date", "features", F.inline(F.filter("_per", lambda t: t["ok"].isNotNull() & (t["n"] >= min_rows))))
+    target = F.col("target_reg")
+    return rows.select("horizon", "symbol", "trade_date", "features", "target_reg",
+                       F.when(target > FLAT_BAND, 1).when(target < -FLAT_BAND, -1).otherwise(0).alias("target_cls"),
+                       (F.col("pos") <= F.floor(F.col("n") * F.lit(split_ratio))).alias("is_train"))
 
 
 def scaler_stats(matrix: DataFrame, width: int = len(PRICE_FEATURES)) -> DataFrame:
