@@ -112,12 +112,14 @@ def test_language_counts_long_words_whole(spark):
 
 
 def test_contamination_matches_windows(spark):
-    items = [("i1", sentence(1, 30)), ("i2", "Short item!"), ("i3", None), ("i4", sentence(1, 13)), (None, "...")]
+    items = [("i1", sentence(1, 30)), ("i2", "Short item!"), ("i3", None), ("i4", sentence(1, 13)), (None, "..."),
+             ("i5", "no " * 40), ("i6", "yes " + "no " * 20 + "yes"), ("i7", "é🙂 " + "0 1 " * 9)]
     draw = random.Random(2)
-    texts = [*ODD, "a short, ITEM here"] + [f"{sentence(s, 9)} {' '.join(items[0][1].split()[draw.randrange(9):draw.randrange(10, 30)])}, {sentence(s, 5)}" for s in range(60)]
+    texts = [*ODD, "a short, ITEM here", "É! " + "no, " * 50, "no " * 12 + "yes " + "no " * 20 + "yes no", "🙂🙂 " + "1\t0 " * 30] + [f"{sentence(s, 9)} {' '.join(items[0][1].split()[draw.randrange(9):draw.randrange(10, 30)])}, {sentence(s, 5)}" for s in range(60)]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    split = lambda t: word.findall("".join(c.lower() if c < "\x80" else c for c in t or ""))
+    lowered = lambda t: "".join(c.lower() if c < "\x80" else c for c in t or "")
+    split = lambda t: word.findall(lowered(t))
     for block_chars in (10, 10**6):
         rows = documents(spark, texts).select("text", decontaminate.contamination(F.col("text"), benchmark, block_chars=block_chars).alias("f")).collect()
         for text, found in rows:
@@ -132,6 +134,10 @@ def test_contamination_matches_windows(spark):
                         ids.add(name)
             assert (found.n_words, found.n_hit, found.items_sha256) == (len(words), len(hit), hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest())
             assert found.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
+            places = [m.span() for m in word.finditer(lowered(text))]
+            inside = lambda place: any(h.start <= place[0] and place[1] <= h.end for h in found.hits)
+            assert [inside(place) for place in places] == [i in hit for i in range(len(words))]
+            assert all({h.start, h.end} <= {end for place in places for end in place} for h in found.hits)
 
 
 def test_checked_spans_and_redaction(spark):
