@@ -159,8 +159,7 @@ def test_personal_data_in_other_forms(spark):
         f"please call +1 {phone()} today", f"write to {sentence(i, 1)}@host.org soon", f"please call {phone()} today",
         f"write to {sentence(i, 1)} [at] host.org soon", f"serial 4111 1111 1111 1112 and {draw.randint(10**19, 10**20 - 1)} sold")]
     docs = documents(spark, texts)
-    model, text = pii.fit(docs), F.col("text")
-    rows = docs.select("text", pii.redacted(text, pii.spans(text, pii.checked(text), model)).alias("r")).collect()
+    rows = pii.redact(docs.withColumn("r", F.col("text")), pii.fit(docs), "r").select("text", "r").collect()
     for row in rows:
         if row.text.startswith("please"):
             assert row.r == "please call [PHONE] today"
@@ -178,6 +177,47 @@ def test_personal_data_thresholds_cover_all_documents(spark):
     assert {0, 3} <= set(pii.fit(docs).thresholds)
 
 
+def test_spans_match_pairwise_comparison(spark):
+    draw, text = random.Random(5), "é🙂 abc\n" * 100
+    def some(n):
+        return sorted((a, draw.randrange(4), a + draw.randint(1, 40)) for a in (draw.randrange(650) for _ in range(n)))
+    rows = [(i, text, some(draw.choice([0, 1, 2, 9, 30])), some(12)) for i in range(60)]
+    shape = "array<struct<start:int,kind:int,end:int>>"
+    found = (spark.createDataFrame(rows, f"i int, text string, a {shape}, b {shape}")
+             .select("i", pii.apart_from(F.col("a"), lambda apart: F.filter("b", apart)).alias("free"), pii.touching(F.col("a")).alias("groups"),
+                     pii.redacted(F.col("text"), F.col("a")).alias("redacted")).collect())
+    for i, free, groups, redacted in found:
+        a, b = rows[i][2:]
+        assert free == [p for p in b if all(p[2] <= s[0] or s[2] <= p[0] for s in a)]
+        inside = [{place for _, s in enumerate(g) for place in range(s.start, s.end)} for g in groups]
+        assert [s for g in groups for s in g] == a and sum(map(len, inside)) == len(set().union(*inside))
+        at, want = 0, ""
+        for start, kind, end in a:
+            want += "" if start < at else text[at:start] + f"[{pii.KINDS[kind].upper()}]"
+            at = max(at, end)
+        assert redacted == want + text[at:]
+
+
+def test_many_spans_take_linear_time(spark):
+    # Made-up addresses, up to 40,000 in one text.
+    times = []
+    for n in (100, 10_000, 40_000):
+        docs = documents(spark, [" ".join(f"10.0.{i % 256}.7" for i in range(n))])
+        start = time.perf_counter()
+        assert docs.select(F.size(pii.checked(F.col("text"))).alias("n")).first().n == n
+        times.append(time.perf_counter() - start)
+    assert times[2] < 8 * times[1]
+
+
+def test_order_fingerprints_without_spaces(spark):
+    draw = random.Random(7)
+    a, b = ("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(600)) for _ in range(2))  # made-up text
+    prints = documents(spark, [a, a[:300] + b[:300], "x" + a, b]).select("doc_id", order_minhash.fingerprint(F.col("text")).alias("p"))
+    first = prints.filter("doc_id = 0").select(F.col("p").alias("first"))
+    near = [r.n for r in prints.join(first).orderBy("doc_id").select(order_minhash.likeness(F.col("p"), F.col("first")).alias("n")).collect()]
+    assert near[0] == 1 and 0 < near[1] < near[2] and near[3] == 0
+
+
 def test_order_fingerprints(spark):
     line = sentence(5, 300)
     moved = " ".join(line.split()[150:] + line.split()[:150])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 PLACE_BITS = 24  # of a packed number: the place in the text; the 39 bits above hold a hash
 PLACE = (1 << PLACE_BITS) - 1
+LONGEST = 32  # code points in a word; longer ones are read letter by letter
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -42,16 +43,28 @@ def numbered(entries: Column) -> Column:
                .otherwise(runs(s)))
 
 
+def words_of(text: Column) -> Column:
+    """What single spaces part; a word over ``LONGEST`` gives the four letters from each of its places on.
+
+    So a text written without spaces also has k-mers in proportion to its length.
+    """
+    words = F.split(text, " ", -1)
+    letters = lambda word: let(F.split(word, ""), lambda c: F.transform(
+        c, lambda letter, i: F.concat_ws("", letter, *(F.get(c, i + j) for j in (1, 2, 3)))))
+    return F.when(text.rlike(f"(?:^| )[^ ]{{{LONGEST + 1}}}"), F.flatten(F.transform(
+        words, lambda w: F.when(F.length(w) > LONGEST, letters(w)).otherwise(F.array(w))))).otherwise(words)
+
+
 def fingerprint(text: Column, k: int = 2, bins: int = 32, pick: int = 2) -> Column:
     """Array of ``bins`` hashes of 32 bits, -1 for a bin without k-mers.
 
-    ``bins`` is a power of two.  Words are parted by single spaces.  A text shorter
+    ``bins`` is a power of two; the words are those of ``words_of``.  A text shorter
     than ``k`` words is one k-mer; null counts as empty.  Equal texts have equal
     fingerprints.
     """
     bin_bits = bins.bit_length() - 1
     bin_of = lambda entry: F.shiftright(entry, 63 - bin_bits)
-    words = F.split(F.coalesce(text, F.lit("")), " ", -1)
+    words = words_of(F.coalesce(text, F.lit("")))
     grams = lambda w: F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - k, F.lit(0))),
                                   lambda i: packed(F.xxhash64(*(F.get(w, i + j) for j in range(k))), i.cast("bigint")))
     smallest = lambda e: F.filter(e, lambda x, i: (i < pick) | (bin_of(F.get(e, i - pick)) != bin_of(x)))

@@ -8,11 +8,14 @@ patterns miss; a kind's threshold is the lowest score at which the proposals of
 all documents were right often enough.  Checked spans always stay.
 
 All of it is SQL functions: the trained trees become one expression, and spans
-are found, scored and chosen within their row.
+are found, scored and chosen within their row, in time that grows with the text
+and not with its square.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -39,23 +42,57 @@ PROPOSALS = {
     "address": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@| ?[\[(]at[\])] ?)[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+",
     "number": r"(?<![0-9A-Za-z])[+(]{0,2}[0-9](?:[ ().-]{0,2}[0-9]){6,}+",
 }
+PIECE = 256  # code points in a piece of a text that is read by position
 PART = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"  # a number of at most 255
 HINTS = {"email": "mail|contact|write", "ip": "ip|host|server|address", "card": "card|visa|credit|pay", "phone": "tel|phone|call|fax|mobile"}
 FEATURES = ["kind", "length", "digits", "groups", "longest", "dots", "spaces", "hyphens", "brackets", "luhn", "parts", "hint", "other_hint", "joined", "tail"]
 
 
+def steps(values: Column) -> Column:
+    """The powers of two below the length of an array."""
+    return F.filter(F.array(*(F.lit(1 << b) for b in range(31))), lambda step: step < F.size(values))
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each value merged with all values before it; every pass doubles how far back it reaches."""
+    return let(values, lambda v: F.aggregate(steps(v), v, lambda acc, step: F.transform(
+        acc, lambda x, i: F.coalesce(merge(x, F.get(acc, i - step)), x))))
+
+
+def pieces_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
+def between(pieces: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` to ``end`` of a text in pieces, read without passing over what stands before them."""
+    first = F.floor(start / PIECE).cast("int")
+    own = F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1)
+    return F.substring(F.array_join(own, ""), start - first * PIECE + 1, end - start)
+
+
 def located(text: Column, pattern: str, possible: Column) -> Column:
     """Array of (start, end, found) for all matches, in code points, end exclusive."""
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.lit(None).cast("array<struct<start:int,end:int,found:string>>")
-    walk = lambda gap, hits: F.aggregate(
-        F.sequence(F.lit(1), F.size(hits)), F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("out")),
-        lambda acc, i: let(acc["at"] + F.get(gap, i - 1), lambda start: let(start + F.length(F.get(hits, i - 1)), lambda end: F.struct(
-            end.alias("at"), F.array_append(acc["out"], F.struct(start.alias("start"), end.alias("end"), F.get(hits, i - 1).alias("found"))).alias("out")))),
-        lambda acc: acc["out"])
-    return F.coalesce(F.when(possible, let(found, lambda hits: F.when(F.size(hits) > 0, let(gaps, lambda gap: walk(gap, hits)))
-                                           .otherwise(empty))), F.array().cast("array<struct<start:int,end:int,found:string>>"))
+    ends = lambda hits: let(gaps, lambda gap: running(F.transform(hits, lambda hit, i: F.get(gap, i) + F.length(hit)), lambda a, b: a + b))
+    placed = lambda hits: let(ends(hits), lambda end: F.transform(hits, lambda hit, i: F.struct(
+        (F.get(end, i) - F.length(hit)).alias("start"), F.get(end, i).alias("end"), hit.alias("found"))))
+    return F.coalesce(F.when(possible, let(found, lambda hits: F.when(F.size(hits) > 0, placed(hits)))),
+                      F.array().cast("array<struct<start:int,end:int,found:string>>"))
+
+
+def apart_from(spans: Column, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``use(apart)``, where ``apart(p)`` tells whether ``p`` overlaps none of ``spans``, which are in order.
+
+    Of the spans that start before ``p`` ends, found by bisection, none may end after ``p`` starts.
+    """
+    def prepared(known: Column) -> Column:
+        earlier = lambda p: F.aggregate(known["steps"], F.lit(0), lambda n, step: F.when(
+            F.get(spans, n + step - 1)["start"] < p["end"], n + step).otherwise(n))
+        return use(lambda p: F.coalesce(F.get(known["ends"], earlier(p) - 1) <= p["start"], F.lit(True)))
+
+    return let(F.struct(running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("ends"),
+                        F.reverse(F.array_append(steps(spans), F.lit(1))).alias("steps")), prepared)
 
 
 def digits(found: Column) -> Column:
@@ -80,9 +117,9 @@ def proposed(text: Column) -> Column:
     numbers = located(text, PROPOSALS["number"], text.rlike("[0-9]"))
     addresses = located(text, PROPOSALS["address"], F.contains(text, F.lit("@")) | F.contains(text, F.lit("at]")) | F.contains(text, F.lit("at)")))
 
-    def described(span: Column, kind: int) -> Column:
+    def described(pieces: Column, span: Column, kind: int) -> Column:
         found = span["found"]
-        before = F.lower(F.substring(text, F.greatest(span["start"] - 23, F.lit(1)), F.least(span["start"], F.lit(24))))
+        before = F.lower(between(pieces, F.greatest(span["start"] - 24, F.lit(0)), span["start"]))
         count = lambda signs: (F.length(found) - F.length(F.translate(found, signs, ""))).cast("int")
         groups = F.filter(F.split(found, "[^0-9]+"), lambda g: g != "")
         values = {"kind": F.lit(kind), "length": F.length(found), "digits": count("0123456789"), "groups": F.size(groups),
@@ -90,11 +127,13 @@ def proposed(text: Column) -> Column:
                   "hyphens": count("-"), "brackets": count("()[]"), "luhn": F.call_function("luhn_check", digits(found)).cast("int"),
                   "parts": found.rlike(r"(@|at[\])] ?)[^.@]+\." if kind == 0 else rf"^{PART}([^0-9]+{PART}){{3}}$").cast("int"), "hint": before.rlike(HINTS[KINDS[kind]]).cast("int"),
                   "other_hint": before.rlike("|".join(h for k, h in HINTS.items() if k != KINDS[kind])).cast("int"),
-                  "joined": F.substring(text, span["end"] + 1, F.lit(1)).rlike("[A-Za-z0-9]").cast("int"),
+                  "joined": between(pieces, span["end"], span["end"] + 1).rlike("[A-Za-z0-9]").cast("int"),
                   "tail": found.rlike("[0-9]{3}[ ).-]{1,2}[0-9]{4}$").cast("int")}
         return F.struct(span["start"].alias("start"), span["end"].alias("end"), *(F.coalesce(values[f], F.lit(0)).cast("int").alias(f) for f in FEATURES))
 
-    return F.concat(F.transform(addresses, lambda s: described(s, 0)), *(F.transform(numbers, lambda s: described(s, k)) for k in (1, 2, 3)))
+    return let(F.struct(addresses.alias("addresses"), numbers.alias("numbers"), pieces_of(text).alias("pieces")), lambda t: F.concat(
+        F.transform(t["addresses"], lambda s: described(t["pieces"], s, 0)),
+        *(F.transform(t["numbers"], lambda s: described(t["pieces"], s, k)) for k in (1, 2, 3))))
 
 
 def possible(p: Column) -> Column:
@@ -113,14 +152,14 @@ def rewritten(text: Column, sure: Column) -> Column:
         .otherwise(F.array(F.translate(found, "+", ""), F.translate(found, " -+", ".."), digits(found),
                            F.regexp_replace(found, r"^\+([0-9]{1,3}[ .-]+)?", ""))))
 
-    def passages(s: Column) -> Column:
-        before = F.substring(text, F.greatest(s["start"] - 30, F.lit(0)) + 1, F.least(s["start"], F.lit(30)))
-        after = F.substring(text, s["end"] + 1, F.lit(10))
-        return F.transform(forms(s["kind"], F.substring(text, s["start"] + 1, s["end"] - s["start"])), lambda form: F.struct(
+    def passages(pieces: Column, s: Column) -> Column:
+        before = between(pieces, F.greatest(s["start"] - 30, F.lit(0)), s["start"])
+        after = between(pieces, s["end"], s["end"] + 10)
+        return F.transform(forms(s["kind"], between(pieces, s["start"], s["end"])), lambda form: F.struct(
             F.concat(before, form, after).alias("text"), s["kind"].alias("kind"), F.length(before).alias("start"),
             (F.length(before) + F.length(form)).alias("end")))
 
-    return F.flatten(F.transform(sure, passages))
+    return let(pieces_of(text), lambda pieces: F.flatten(F.transform(sure, lambda s: passages(pieces, s))))
 
 
 def examples(docs: DataFrame, text: str) -> DataFrame:
@@ -131,17 +170,17 @@ def examples(docs: DataFrame, text: str) -> DataFrame:
     be right: they keep the rule of their kind, and that rule is strict, a word before
     them names the kind, or they end like a phone number.  These are left out.
     """
-    whole = F.array(F.struct(F.col("text"), F.lit(-1).alias("kind"), F.lit(0).alias("start"), F.lit(0).alias("end")))
     rows = (docs.select(F.col(text).alias("text")).filter(F.col("text").rlike(r"[0-9@]|at[\])]"))
             .withColumn("sure", checked(F.col("text"))))
-    rows = (rows.select("sure", F.explode(F.concat(whole, rewritten(F.col("text"), F.col("sure")))).alias("made"))
-            .select("sure", "made", F.explode(proposed(F.col("made.text"))).alias("p")))
-    p, made = F.col("p"), F.col("made")
-    touches = lambda s: (s["start"] < p["end"]) & (p["start"] < s["end"])
-    unclear = possible(p) & (p["kind"].isin(0, 2) | (p["hint"] == 1) | ((p["kind"] == 3) & (p["tail"] == 1)))
-    right = possible(p) & (p["kind"] == made["kind"]) & (p["start"] == made["start"]) & (p["end"] == made["end"])
-    return (rows.filter(F.when(made["kind"] < 0, ~unclear & ~F.exists("sure", touches)).otherwise(touches(made)))
-            .select("p.*", right.cast("int").alias("label")))
+    touches = lambda s, p: (s["start"] < p["end"]) & (p["start"] < s["end"])
+    unclear = lambda p: possible(p) & (p["kind"].isin(0, 2) | (p["hint"] == 1) | ((p["kind"] == 3) & (p["tail"] == 1)))
+    right = lambda made, p: possible(p) & (p["kind"] == made["kind"]) & (p["start"] == made["start"]) & (p["end"] == made["end"])
+    labelled = lambda p, label: F.struct(*(p[f].alias(f) for f in FEATURES), label.cast("int").alias("label"))
+    wrong = apart_from(F.col("sure"), lambda apart: F.transform(
+        F.filter(proposed(F.col("text")), lambda p: ~unclear(p) & apart(p)), lambda p: labelled(p, F.lit(0))))
+    remade = F.flatten(F.transform(rewritten(F.col("text"), F.col("sure")), lambda made: F.transform(
+        F.filter(proposed(made["text"]), lambda p: touches(made, p)), lambda p: labelled(p, right(made, p)))))
+    return rows.select(F.explode(F.concat(wrong, remade)).alias("p")).select("p.*")
 
 
 @dataclass
@@ -209,15 +248,28 @@ def spans(text: Column, sure: Column, model: PiiModel) -> Column:
     if not model.thresholds:
         return sure
     limit = lambda p: reduce(lambda rest, k: F.when(p["kind"] == k, model.thresholds[k]).otherwise(rest), model.thresholds, F.lit(2.0))
+    free = apart_from(sure, lambda apart: F.filter(proposed(text), lambda p: possible(p) & apart(p)))
+    scored = F.filter(F.transform(free, lambda p: F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end"),
+                                                           model.score(p).alias("score"), limit(p).alias("limit"))), lambda p: p["score"] >= p["limit"])
     apart = lambda a, b: (a["end"] <= b["start"]) | (b["end"] <= a["start"])
-    free = F.filter(proposed(text), lambda p: possible(p) & F.forall(sure, lambda s: apart(s, p)))
-    scored = F.filter(F.transform(free, lambda p: F.struct((-model.score(p)).alias("rank"), p["start"].alias("start"), p["kind"].alias("kind"),
-                                                           p["end"].alias("end"), limit(p).alias("limit"))), lambda p: -p["rank"] >= p["limit"])
-    kept = F.aggregate(F.array_sort(scored), F.array().cast("array<struct<start:int,kind:int,end:int>>"), lambda out, p: F.when(
-        F.forall(out, lambda s: apart(s, p)), F.array_append(out, F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end")))).otherwise(out))
+    likeliest = lambda group: F.aggregate(
+        F.array_sort(F.transform(group, lambda p: F.struct((-p["score"]).alias("rank"), p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end")))),
+        F.array().cast("array<struct<start:int,kind:int,end:int>>"), lambda out, p: F.when(F.forall(out, lambda s: apart(s, p)), F.array_append(
+            out, F.struct(p["start"].alias("start"), p["kind"].alias("kind"), p["end"].alias("end")))).otherwise(out))
+    kept = F.flatten(F.transform(touching(F.array_sort(scored)), likeliest))
     return F.array_sort(F.concat(sure, kept))
 
 
+def touching(spans: Column) -> Column:
+    """The spans, which are in order, as groups; spans of different groups do not overlap."""
+    firsts = lambda all_spans, ends: F.filter(F.transform(all_spans, lambda s, i: F.when((i == 0) | (F.get(ends, i - 1) <= s["start"]), i)),
+                                              lambda i: i.isNotNull())
+    cut_at = lambda all_spans, starts: F.transform(starts, lambda start, i: F.slice(
+        all_spans, start + 1, F.coalesce(F.get(starts, i + 1), F.size(all_spans)) - start))
+    return let(spans, lambda s: let(running(F.transform(s, lambda x: x["end"]), F.greatest),
+                                    lambda ends: let(firsts(s, ends), lambda starts: cut_at(s, starts))))
+
+
 def as_text(found: Column) -> Column:
     """``kind:start:end`` of all spans, comma-joined."""
     names = F.array(*map(F.lit, KINDS))
@@ -227,10 +279,20 @@ def as_text(found: Column) -> Column:
 def redacted(text: Column, found: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; overlapping spans are replaced together.  Null stays null."""
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    done = F.aggregate(found, start, lambda acc, s: F.struct(
-        F.greatest(acc["at"], s["end"]).alias("at"),
-        F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(acc["out"], F.array(
-            F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.get(names, s["kind"])))).alias("out")))
-    return F.when(F.size(found) == 0, text).otherwise(let(done, lambda d: F.concat(
-        F.array_join(d["out"], ""), F.substring(text, d["at"] + 1, F.length(text)))))
+    done = lambda ends, i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+    replaced = lambda pieces, ends: F.concat(
+        F.array_join(F.transform(found, lambda s, i: F.when(s["start"] < done(ends, i), "").otherwise(
+            F.concat(between(pieces, done(ends, i), s["start"]), F.get(names, s["kind"])))), ""),
+        between(pieces, done(ends, F.size(ends)), F.length(text)))
+    return F.when(F.size(found) == 0, text).otherwise(let(pieces_of(text), lambda pieces: let(
+        running(F.transform(found, lambda s: s["end"]), F.greatest), lambda ends: replaced(pieces, ends))))
+
+
+def redact(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
+    """``docs`` with the personal data in ``text`` replaced by its kind.
+
+    Spans are columns of their own on the way: as one expression they would nest too deeply for the analyzer.
+    """
+    sure, found = (f"{name}_{uuid.uuid4().hex}" for name in ("sure", "found"))
+    return (docs.withColumn(sure, checked(F.col(text))).withColumn(found, spans(F.col(text), F.col(sure), model))
+            .withColumn(text, redacted(F.col(text), F.col(found))).drop(sure, found))
