@@ -43,9 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
-    model = pii.fit(docs)
-    text = pii.let(pii.checked(F.col("text")), lambda sure: pii.redacted(F.col("text"), pii.spans(F.col("text"), sure, model)))
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
+    return pii.redact(docs, pii.fit(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
