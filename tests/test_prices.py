@@ -79,6 +79,14 @@ def test_unpivot_single_and_wide(spark):
     assert one[0]["ticker"] == "XYZ" and one[0]["volume"] == 7
 
 
+def test_unpivot_takes_any_ticker_text(spark):
+    tickers = ["A`B", "it's", "back\\slash", "ÄÖ", "BRK.B"]  # made up for the test
+    panel = spark.createDataFrame([(dt.date(2024, 1, 2), *[float(i) for i in range(1, 26)])],
+                                  ["Date"] + [f"{t}_{f}" for t in tickers for f in ("open", "high", "low", "close", "volume")])
+    got = {r["ticker"]: (r["open"], r["volume"]) for r in ops.unpivot_panel(panel).collect()}
+    assert got == {t: (5 * i + 1.0, 5 * i + 5) for i, t in enumerate(tickers)}
+
+
 def test_ordinal_matches_sorted_positions(spark):
     from tidemark.functions.windows import ordinal
     # made-up keys: one prefix holds most rows, plus one-character and non-ASCII keys
