@@ -3,10 +3,11 @@ import html
 import json
 import re
 
+import pandas as pd
 import pytest
 
 from tests.conftest import assert_same, data_dir, duck
-from tidemark.functions.text import clean_markup
+from tidemark.functions.text import clean_markup, decoded_references, unescape_html
 from tidemark.operators import news as news_ops
 from tidemark.plans import news, prices
 from tidemark.plans.layers import Layers
@@ -20,6 +21,14 @@ def py_clean(s):
     return re.sub(r"\s+", " ", html.unescape(re.sub(r"<[^>]+>", " ", s))).strip()
 
 
+def test_only_character_references_go_to_python(spark):
+    texts = ["plain " * 50, "a&amp;b", "&lt&gt;", "&notit; &#65;&#x42 &#0;", "&", "& x &&amp;;", "&nbsp;end", "", None, "&bogus; ü &eacute;", "x&#32;y\n&NewLine;"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
+    got = df.select("i", unescape_html(df["s"])).orderBy("i").collect()
+    assert [r[1] for r in got] == [None if t is None else html.unescape(t) for t in texts]
+    assert decoded_references.func(pd.Series(["&amp; &lt", None])).tolist() == [["&", "<"], None]
+
+
 def test_clean_markup_edge_cases(spark):
     df = spark.createDataFrame([("<p>a&nbsp;&amp;lt; &lt;b&gt;</p>",), ("<br/>",), ("x   y\x1c",)], "s string")
     got = [r[0] for r in df.select(clean_markup(df["s"])).collect()]
