@@ -1,12 +1,15 @@
 import datetime as dt
 import math
+import re
+import statistics
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tests.conftest import data_dir
 from tests.feature_model import all_symbols
-from tidemark.operators import dynamics, fill, indicators
+from tidemark.operators import averages, dynamics, fill, indicators
 from tidemark.plans import features, prices
 
 ALL = indicators.TECHNICAL_FEATURES + dynamics.DYNAMICS_FEATURES
@@ -70,6 +73,22 @@ def test_features_match_independent_model(spark, sample):
     assert not bad, f"{len(bad)} mismatches: {bad[:5]}"
 
 
+def test_sliding_averages_need_every_value():
+    values = [3.0, 5.5, math.nan, 1.25, 7.0, 7.0, 2.0]
+    for n in (2, 3, 9):
+        whole = [values[i - n + 1:i + 1] if i >= n - 1 else [math.nan] for i in range(len(values))]
+        for found, usual in ((averages.sliding_mean, statistics.fmean), (averages.sliding_std, statistics.stdev)):
+            want = [math.nan if any(map(math.isnan, x)) else usual(x) for x in whole]
+            assert found(np.array(values), n).tolist() == pytest.approx(want, nan_ok=True)
+
+
+def test_features_have_no_sliding_frames(spark):
+    s = _series(spark, [(5, 5, 5, 5, 1)] * 3)
+    plan = dynamics.add_dynamics(indicators.add_technical(s))._jdf.queryExecution().optimizedPlan().toString()
+    assert "specifiedwindowframe(RowFrame, unboundedpreceding" in plan
+    assert not re.search(r"(avg|stddev_samp|count)\(.{0,200}RowFrame, -\d+, currentrow", plan)
+
+
 def test_builds_are_filled_and_rounded(spark, sf001):
     tech = features.technical_features_build(spark, sf001)
     dyn = features.price_dynamics_build(spark, sf001)
