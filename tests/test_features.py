@@ -118,6 +118,15 @@ def test_forward_fill_idempotent_and_local(spark):
     assert got == [("A", 1, None), ("A", 2, 1.0), ("A", 3, 1.0), ("A", 4, 1.0), ("A", 5, 2.0), ("B", 3, None)]
 
 
+def test_conform_rounds_columns_of_a_scale_together(spark):
+    names = [f"x{i}" for i in range(40)]
+    df = spark.createDataFrame([(*[i + 0.12345 for i in range(39)], float("nan"), 7.5)], ", ".join(f"{n} double" for n in [*names, "whole"]))
+    out = fill.conform(df, {**{n: (5, 4) for n in names}, "whole": (19, 0), "absent": (8, 4)})
+    assert out.columns == [*names, "whole", "absent"] and out.schema["whole"].dataType.simpleString() == "bigint"
+    assert tuple(out.first()) == (*[round(i + 0.1235, 4) if i < 10 else None for i in range(39)], None, 8, None)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("transform(array(") == 2
+
+
 def test_conform_long_rules(spark):
     long = spark.createDataFrame(
         [("A", dt.date(2024, 1, 1), "rsi_14", 12.34565), ("A", dt.date(2024, 1, 1), "macd", float("inf")),
