@@ -7,6 +7,7 @@ import random
 import pytest
 
 from tidemark.operators import training
+from tidemark.plans.training import training_matrix_per_ticker
 
 FIRST = dt.date(2024, 1, 1)
 
@@ -94,6 +95,16 @@ def test_per_ticker_matrix(spark, bars):
     assert {tuple(r["features"][-2:]) for r in found if r["trade_date"] != scored} == {(0.0, 0.0)}
 
 
+def test_news_meets_bars_before_features(spark, sf001):
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = training_matrix_per_ticker(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert plan.count("FlatMapGroupsInArrow") == 1 and plan.split("FlatMapGroupsInArrow")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_scaled_train_rows(spark, bars):
     matrix = training.pooled_matrix(frame(spark, bars))
     rows = training.scale(matrix, training.scaler_stats(matrix)).collect()
