@@ -53,6 +53,16 @@ def test_rank_correlations(spark):
     assert {(r.horizon, r.feature): (r.n_days, r.mean_corr, r.sd_corr) for r in ranking.rank_correlations(matrix, [*"abc"]).collect()} == want
 
 
+def test_daily_correlations_take_one_row_a_bar(spark):
+    draw = random.Random(3)
+    bars = [(DAYS[d], [draw.random(), float(s)], [(h, draw.random()) for h in (1, 5) if s < 7 or h == 1]) for d in range(4) for s in range(9)]
+    bars = spark.createDataFrame(bars, "trade_date date, features array<double>, targets array<struct<horizon int, target_reg double>>")
+    found, long = (sorted(map(tuple, x.collect())) for x in (
+        ranking.daily_correlations(bars, [*"ab"]), ranking.rank_correlations(bars.selectExpr("trade_date", "features", "inline(targets)"), [*"ab"])))
+    assert [x[:3] for x in found] == [x[:3] for x in long] == [(h, f, 4) for h in (1, 5) for f in "ab"]
+    assert [v for x in found for v in x[3:]] == pytest.approx([v for x in long for v in x[3:]])
+
+
 def forecasts(spark, name, rows):
     schema = landed.SCHEMAS[name]
     return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import gaps, outcomes, ranking
+from tidemark.operators import gaps, outcomes, ranking, training
 from tidemark.operators.training import NEWS_FEATURES, PRICE_FEATURES
 from tidemark.plans.layers import Layers
-from tidemark.plans.training import training_matrix_per_ticker
 from tidemark.session import scratch_path
 from tidemark.sources.landed import Landed
 from tidemark.sources.tables import VersionedTable, upsert_columns
@@ -29,7 +28,8 @@ def model_drift_metrics(spark: SparkSession, root: str, as_of=None) -> DataFrame
 def feature_return_correlation(spark: SparkSession, root: str, min_symbols: int = 5) -> DataFrame:
     """Mean daily rank correlation of every model feature with the return that follows."""
     names = ["vwap_tech" if n == "vwap" else n for n in PRICE_FEATURES + NEWS_FEATURES]
-    return ranking.rank_correlations(training_matrix_per_ticker(spark, root), names, min_symbols)
+    layers = Layers(spark, root)
+    return ranking.daily_correlations(training.per_ticker_bars(layers.news_features, layers.dim_date), names, min_symbols)
 
 
 def forecast_actuals_backfill(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
