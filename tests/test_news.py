@@ -2,12 +2,12 @@ import datetime as dt
 import html
 import json
 import re
+from html.entities import html5
 
-import pandas as pd
 import pytest
 
 from tests.conftest import assert_same, data_dir, duck
-from tidemark.functions.text import clean_markup, decoded_references, unescape_html
+from tidemark.functions.text import clean_markup, unescape_html
 from tidemark.operators import news as news_ops
 from tidemark.plans import news, prices
 from tidemark.plans.layers import Layers
@@ -23,10 +23,27 @@ def py_clean(s):
 
 def test_only_character_references_go_to_python(spark):
     texts = ["plain " * 50, "a&amp;b", "&lt&gt;", "&notit; &#65;&#x42 &#0;", "&", "& x &&amp;;", "&nbsp;end", "", None, "&bogus; ü &eacute;", "x&#32;y\n&NewLine;"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, s string")
-    got = df.select("i", unescape_html(df["s"])).orderBy("i").collect()
-    assert [r[1] for r in got] == [None if t is None else html.unescape(t) for t in texts]
-    assert decoded_references.func(pd.Series(["&amp; &lt", None])).tolist() == [["&", "<"], None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, "&amp; &lt", None])], "i int, s string")
+    out = df.select("i", unescape_html(df["s"])).orderBy("i")
+    got = [r[1] for r in out.collect()]
+    assert got[:-2] == [None if t is None else html.unescape(t) for t in texts]
+    assert got[-2:] == ["& <", None]
+    # By now not even the references go there.
+    assert "EvalPython" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_every_reference_is_decoded_as_html_defines_it(spark):
+    names = [f"&{name}{end}" for name in html5 for end in ("", "x", ";")]
+    numbers = [*range(300), 0xD7FF, 0xD800, 0xDFFF, 0xFDD0, 0xFDEF, 0xFEFF, 0xFFFD, 0xFFFE, 0x1F600, 0x1FFFF, 0x10FFFD, 0x110000, 10 ** 20]
+    texts = [*names, *(f"a&#{n};" for n in numbers), *(f"&#x00{n:x}b" for n in numbers), "&#;", "&#x;", "AT&T"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    wrong = [r for r in df.select("s", unescape_html(df["s"])).collect() if r[1] != html.unescape(r[0])]
+    assert not wrong, wrong[:5]
+
+
+def test_articles_are_looked_up_without_python(spark, sf001):
+    plan = news.get_article(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan
 
 
 def test_clean_markup_edge_cases(spark):
